@@ -75,14 +75,16 @@ def cast_columns(df: DataFrame, spec: Sequence[tuple[str, str, str]], tokens: Se
     """Select, rename and safely cast columns; a value that does not parse becomes NULL.
 
     ``spec`` lists ``(source column, output name, type)`` with type ``string``,
-    ``int`` (number rounded half away from zero) or ``double``. Missing-value texts
+    ``int`` (number rounded half away from zero), ``double``, or ``keep`` (copied as is). Missing-value texts
     are NULL in every column. A source column absent from ``df`` gives NULL.
     """
     present = set(df.columns)
     out = []
     for source, name, kind in spec:
         c = F.col(source) if source in present else F.lit(None).cast("string")
-        if kind == "string":
+        if kind == "keep":
+            e = c
+        elif kind == "string":
             e = null_if_token(c, tokens)
         elif kind == "int":
             e = parse_whole_number(c, tokens)

@@ -251,14 +251,18 @@ class EnergyWarehouse:
         return country_rows(self.standardized())
 
     # Build ---------------------------------------------------------------
-    def stage(self, raw: DataFrame, standardized: DataFrame | None = None) -> None:
-        """Store the raw and standardized layers, then metrics and observations."""
+    def stage(self, raw: DataFrame) -> None:
+        """Store the raw and standardized layers."""
         raw = store.replace_table(raw, self.root, "stg", "energy_raw")
-        std = standardized if standardized is not None else standardize(raw)
-        std = store.replace_table(std, self.root, "stg", "energy_standardized")
-        countries = country_rows(std)
+        store.replace_table(standardize(raw), self.root, "stg", "energy_standardized")
+        self.forget()
+
+    def normalize(self) -> None:
+        """Store metrics and observations, both derived from the stored standardized layer."""
+        countries = country_rows(self.standardized())
         store.replace_table(country_year_metrics(countries), self.root, "oltp", "country_year_metrics")
         store.replace_table(source_observations(countries), self.root, "oltp", "energy_source_observations")
+        self.forget()
 
     def model(self, check=None) -> None:
         """Build the dimensions and the fact; ``check`` may veto before the star is published.
@@ -286,10 +290,12 @@ class EnergyWarehouse:
         fact = fact.repartitionByRange("date_key", "country_key", "source_key")
         store.replace_table(fact, self.root, "dw", "fact_energy_generation", ["date_key"])
 
-    def build(self, raw: DataFrame, standardized: DataFrame | None = None, check=None) -> "EnergyWarehouse":
-        self.forget()
-        self.stage(raw, standardized)
+    def build(self, raw: DataFrame | None = None, check=None) -> "EnergyWarehouse":
+        """Stage ``raw`` (or reuse the stored staging layer when None), normalize and model."""
         self.forget()
+        if raw is not None:
+            self.stage(raw)
+        self.normalize()
         self.model(check)
         self.forget()
         return self

@@ -21,6 +21,11 @@ def shared_work_dir(spark: SparkSession) -> str:
     return str(found).rstrip("/")
 
 
+def session_dir(spark: SparkSession, purpose: str) -> str:
+    """A folder below the shared work folder that stays the same for the whole session."""
+    return f"{shared_work_dir(spark)}/{purpose}-{spark.sparkContext.applicationId}"
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared work folder, unique to this run."""
     return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
