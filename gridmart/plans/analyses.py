@@ -16,7 +16,8 @@ from gridmart.operators.joins import latest_period
 from gridmart.plans import energy_spec as spec
 from gridmart.plans.warehouse import join_star
 
-RENEWABLE = F.col("source_group") == F.lit(spec.RENEWABLE_GROUP)
+def is_renewable():
+    return F.col("source_group") == F.lit(spec.RENEWABLE_GROUP)
 
 
 def fact_year(fact: DataFrame):
@@ -44,7 +45,7 @@ def country_source_trend(star: DataFrame) -> DataFrame:
 
 
 def renewable_by_country(star: DataFrame, by=("year", "country_name")) -> DataFrame:
-    return A.grouped_sum(star.where(RENEWABLE), list(by), "electricity_twh", "renewable_twh")
+    return A.grouped_sum(star.where(is_renewable()), list(by), "electricity_twh", "renewable_twh")
 
 
 def top_renewable_countries(latest: DataFrame, n: int) -> DataFrame:
@@ -77,7 +78,7 @@ def solar_retention(star: DataFrame, threshold: float) -> DataFrame:
 
 
 def renewable_share_kpi(star: DataFrame) -> DataFrame:
-    return A.part_of_total(star, ["year", "country_name"], "electricity_twh", RENEWABLE,
+    return A.part_of_total(star, ["year", "country_name"], "electricity_twh", is_renewable(),
                            "renewable_twh", "total_modeled_twh", "renewable_share_pct")
 
 
@@ -87,7 +88,7 @@ def low_carbon_share_kpi(star: DataFrame) -> DataFrame:
 
 
 def gdp_band_renewable_share(star: DataFrame) -> DataFrame:
-    return A.part_of_total(star, ["year", "gdp_per_capita_band"], "electricity_twh", RENEWABLE,
+    return A.part_of_total(star, ["year", "gdp_per_capita_band"], "electricity_twh", is_renewable(),
                            "renewable_twh", "total_twh", "renewable_share_pct")
 
 
@@ -106,7 +107,7 @@ def headline_kpis(latest: DataFrame, approximate: bool = False) -> DataFrame:
     countries = (F.approx_count_distinct("country_name", 0.01) if approximate
                  else F.count_distinct("country_name"))
     total = F.sum("electricity_twh")
-    renewable = F.sum(F.when(RENEWABLE, F.col("electricity_twh")).otherwise(F.lit(0.0)))
+    renewable = F.sum(F.when(is_renewable(), F.col("electricity_twh")).otherwise(F.lit(0.0)))
     return latest.agg(
         F.max("year").alias("year"),
         countries.cast("bigint").alias("countries"),
