@@ -26,9 +26,13 @@ def null_if_token(c: Column, tokens=NULL_TOKENS) -> Column:
     return F.when(~c.isin(*tokens), c)
 
 
+# White space a delivered number may be padded with.
+_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(c: Column) -> Column:
-    """Remove leading and trailing white space (tabs included, unlike ``trim``)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (tabs and line breaks included)."""
+    return F.trim(c, F.lit(_SPACE))
 
 
 def parse_number(c: Column, tokens=NULL_TOKENS) -> Column:

@@ -49,7 +49,20 @@ STAR_COLUMNS = ("year", "country_name", "iso_code", "population_band", "gdp_per_
 
 def read_panel(spark: SparkSession, input_dir: str) -> DataFrame:
     """The delivered bulk panel (all columns text)."""
-    return spark.read.parquet(f"{input_dir.rstrip('/')}/energy_panel.parquet")
+    return spread(spark.read.parquet(f"{input_dir.rstrip('/')}/energy_panel.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    Text parsing is CPU-bound; one large undivided file would otherwise be parsed
+    by one task. Inputs that already split into enough tasks are left as they are,
+    so a large input pays no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def cast_panel(raw: DataFrame) -> DataFrame:
@@ -111,9 +124,13 @@ def source_observations(countries: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def source_dimension(spark: SparkSession) -> DataFrame:
-    """The nine-row energy source classification."""
-    rows = [tuple(s[:6]) for s in spec.SOURCES]
-    return spark.createDataFrame(rows, spec.SOURCE_DIMENSION_SCHEMA)
+    """The nine-row energy source classification, built as literals in the JVM."""
+    names = ["source_key", "source_code", "source_name", "source_group", "is_renewable", "is_low_carbon"]
+    rows = F.array(*[
+        F.struct(*[F.lit(v).alias(n) for v, n in zip(s[:6], names)]) for s in spec.SOURCES
+    ])
+    return spark.range(1).select(F.inline(rows)).select(
+        F.col("source_key").cast("int"), *names[1:])
 
 
 def date_dimension(metrics: DataFrame, as_of: dt.date) -> DataFrame:
