@@ -63,9 +63,20 @@ class PanelUpsertStream:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _read(self, name: str, schema) -> DataFrame:
+    def _read(self, name: str, schema=None) -> DataFrame:
+        """A state table; its schema is taken from storage when this object did not write it."""
+        if schema is None:
+            schema = self.spark.read.parquet(self._path(name)).schema
         return self.spark.read.schema(schema).parquet(self._path(name))
 
+    def open(self) -> "PanelUpsertStream":
+        """Reattach to state stored under ``root`` by an earlier run (after a stop or restart)."""
+        self.buckets = self.spark.read.parquet(self._path("settings")).first()["buckets"]
+        self._base_schema = self._read("base").schema
+        self._winner_schema = self._read("winners").schema
+        self._merged_schema = self._read("merged").schema
+        return self
+
     def start_from(self, panel: DataFrame) -> None:
         """Store the starting panel (standardized) as base and as the initial merged panel."""
         from gridmart.plans import revisions as R
@@ -73,6 +84,8 @@ class PanelUpsertStream:
         if self.buckets is None:
             # Sized from the data: more entities spread each year over more partitions.
             self.buckets = max(1, -(-panel.count() // ROWS_PER_BUCKET))
+        self.spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.mode("overwrite") \
+            .parquet(self._path("settings"))
         base = panel.withColumn("_bucket", self._bucket())
         _write_partitions(base, self._path("base"), self.PARTITIONS, "static")
         self._base_schema = self.spark.read.parquet(self._path("base")).schema
