@@ -39,9 +39,17 @@ def parse_number(c: Column, tokens=NULL_TOKENS) -> Column:
     """Parse delivered text as a double; anything that is not a plain number is NULL.
 
     Thousands separators, words and stray characters give NULL instead of an error.
+    Equivalent to matching ``NUMBER_PATTERN`` and casting, but cheaper: after the
+    padding is stripped, the text may hold only digits, signs, a point and an
+    exponent letter, and the cast (whose grammar over those characters is exactly
+    the pattern's) must succeed. Missing-value texts that could look like numbers
+    are removed first; the usual ones (``NA``, ``NaN``, ``nan``, empty) never pass.
     """
-    v = null_if_token(c, tokens)
-    return F.when(v.rlike(NUMBER_PATTERN), strip_space(v).try_cast("double"))
+    if any(t.strip(" \t\n\r\f\v+-.eE0123456789") == "" and t.strip() != "" for t in tokens):
+        c = null_if_token(c, tokens)
+    v = strip_space(c)
+    plain = F.translate(v, "0123456789+-.eE", "") == F.lit("")
+    return F.when(plain, v.try_cast("double"))
 
 
 def parse_whole_number(c: Column, tokens=NULL_TOKENS) -> Column:
