@@ -331,3 +331,88 @@ SELECT s.source_code,
   (SELECT sum(o.electricity_twh) FROM observations o WHERE o.source_code = s.source_code) AS staged_twh,
   (SELECT sum(f.electricity_twh) FROM fact f WHERE f.source_key = s.source_key) AS fact_twh
 FROM sources s""")
+
+POPULATION_BAND = _q(STAR_CTES, """
+SELECT c.country_name, c.iso_code, c.year, c.population,
+  CASE WHEN c.population IS NULL OR c.population <= 0 THEN 'Unknown'
+       WHEN c.population <= 1000000 THEN 'Até 1 milhão' WHEN c.population <= 10000000 THEN '1 a 10 milhões'
+       WHEN c.population <= 100000000 THEN '10 a 100 milhões' ELSE 'Acima de 100 milhões' END AS population_band
+FROM country_rows c""")
+
+GDP_PER_CAPITA = _q(STAGING_CTES, """
+SELECT country_name, iso_code, year, population, gdp,
+       CASE WHEN gdp > 0 AND population > 0 THEN gdp / population END AS gdp_per_capita
+FROM country_rows""")
+
+GDP_PER_CAPITA_BAND = _q(STAGING_CTES, """
+SELECT country_name, iso_code, year, population, gdp,
+  CASE WHEN gdp IS NULL OR population IS NULL OR gdp <= 0 OR population <= 0 THEN 'Unknown'
+       WHEN gdp / population < 5000 THEN 'Baixo' WHEN gdp / population < 20000 THEN 'Médio' ELSE 'Alto' END
+    AS gdp_per_capita_band
+FROM country_rows""")
+
+BAND_CHANGE_FLAGS = _q(STAR_CTES, """
+SELECT country_name, iso_code, year, population_band, gdp_per_capita_band, CAST(f AS INTEGER) AS new_version_flag
+FROM flags""")
+
+VERSION_NUMBERS = _q(STAR_CTES, """
+SELECT country_name, iso_code, year, population_band, gdp_per_capita_band, CAST(f AS INTEGER) AS new_version_flag,
+       CAST(v AS INTEGER) AS version_number
+FROM runs""")
+
+VALIDITY_RANGES = _q(STAR_CTES, "SELECT * FROM ranges")
+
+COUNTRY_SURROGATE_KEYS = _q(STAR_CTES, """
+SELECT country_key, country_name, iso_code, population_band, gdp_per_capita_band, start_year, end_year
+FROM dim_country""")
+
+CURRENT_VERSIONS = _q(STAR_CTES, """
+SELECT country_name, iso_code, population_band, gdp_per_capita_band, start_year, end_year, is_current
+FROM dim_country""")
+
+POINT_IN_TIME_COUNTRY = _q(STAR_CTES, """
+SELECT o.country_name, o.iso_code, o.year, o.source_code, d.country_key
+FROM observations o JOIN dim_country d ON o.country_name = d.country_name AND o.iso_code = d.iso_code
+ AND o.year BETWEEN d.start_year AND d.end_year""")
+
+GENERATION_FACT = _q(STAR_CTES, """
+SELECT date_key, country_key, CAST(source_key AS INTEGER) AS source_key, electricity_twh, electricity_share_pct,
+       population, gdp, TIMESTAMP '2026-06-30 00:00:00' AS created_at
+FROM fact""")
+
+NULL_FACT_KEYS = _q(STAR_CTES, """
+SELECT sum(CASE WHEN date_key IS NULL THEN 1 ELSE 0 END) AS null_date_key,
+       sum(CASE WHEN country_key IS NULL THEN 1 ELSE 0 END) AS null_country_key,
+       sum(CASE WHEN source_key IS NULL THEN 1 ELSE 0 END) AS null_source_key
+FROM fact""")
+
+DUPLICATE_UPDATE_MESSAGES = """
+SELECT update_id, count(*) AS copies FROM panel_updates GROUP BY update_id HAVING count(*) > 1
+"""
+
+UPDATE_LATENESS_PROFILE = """
+SELECT CAST(received_at AS DATE) AS received_date, count(DISTINCT update_id) AS messages,
+       count(DISTINCT CASE WHEN received_at - published_at > INTERVAL 24 HOUR THEN update_id END) AS late_messages,
+       CAST(floor(max(epoch_us(received_at) - epoch_us(published_at)) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM panel_updates GROUP BY 1
+"""
+
+MERGED_PANEL = f"""
+WITH {STAGING_CTES.strip()},
+upd AS (
+  SELECT update_id, published_at,
+    {_CAST_SELECT}
+  FROM (SELECT DISTINCT * FROM panel_updates)
+),
+upd_std AS (SELECT * FROM upd WHERE country_name IS NOT NULL AND year IS NOT NULL),
+winners AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY country_name, iso_code, year
+                                 ORDER BY published_at DESC, update_id DESC) AS rn FROM upd_std) WHERE rn = 1
+)
+SELECT s.*, CAST(NULL AS BIGINT) AS update_id FROM standardized s
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.country_name = s.country_name
+                  AND w.iso_code IS NOT DISTINCT FROM s.iso_code AND w.year = s.year)
+UNION ALL
+SELECT * EXCLUDE (published_at, update_id), update_id FROM winners
+"""

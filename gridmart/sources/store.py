@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,15 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), read from the session.
 
     Intermediate tables and streaming checkpoints live below it, so they survive
-    the loss of an executor. Raises when the session names none.
+    the loss of an executor. On a cluster it raises when the session names none;
+    only a local-mode session gets a temporary folder of its own.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not found and sc.master.startswith("local"):
+        # A single-machine session has no shared folder to name; its own temporary one serves.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="gridmart-work-"))
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return str(found).rstrip("/")

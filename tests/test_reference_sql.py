@@ -26,6 +26,17 @@ CASES = {
     "share_generation_consistency": R.SHARE_GENERATION_CONSISTENCY, "staging_drop_census": R.STAGING_DROP_CENSUS,
     "excluded_entities": R.EXCLUDED_ENTITIES, "name_variant_conflicts": R.NAME_VARIANT_CONFLICTS,
     "duplicate_panel_rows": R.DUPLICATE_PANEL_ROWS, "source_totals_reconciliation": R.SOURCE_TOTALS_RECONCILIATION,
+    "population_band": R.POPULATION_BAND, "gdp_per_capita": R.GDP_PER_CAPITA,
+    "gdp_per_capita_band": R.GDP_PER_CAPITA_BAND, "band_change_flags": R.BAND_CHANGE_FLAGS,
+    "version_numbers": R.VERSION_NUMBERS, "validity_ranges": R.VALIDITY_RANGES,
+    "country_surrogate_keys": R.COUNTRY_SURROGATE_KEYS, "current_versions": R.CURRENT_VERSIONS,
+    "point_in_time_country": R.POINT_IN_TIME_COUNTRY, "load_generation_fact": R.GENERATION_FACT,
+    "null_fact_keys": R.NULL_FACT_KEYS,
+}
+
+REVISION_CASES = {
+    "duplicate_update_messages": R.DUPLICATE_UPDATE_MESSAGES, "update_lateness_profile": R.UPDATE_LATENESS_PROFILE,
+    "merge_panel_updates": R.MERGED_PANEL,
 }
 
 
@@ -48,3 +59,12 @@ def test_query_matches_reference_sql(spark, tables, name):
     ours = getattr(Q, name)(spark, folder).collect()
     expected = con.execute(CASES[name]).fetchall()
     assert_same_bag([tuple(r) for r in ours], expected, name)
+
+
+@pytest.mark.parametrize("name", sorted(REVISION_CASES))
+def test_revision_query_matches_reference_sql(spark, tables, name):
+    from gridmart.plans import revisions
+    folder, con = tables
+    ours = getattr(revisions, name)(spark, folder).collect()
+    expected = con.execute(REVISION_CASES[name]).fetchall()
+    assert_same_bag([tuple(r) for r in ours], expected, name)
