@@ -9,10 +9,14 @@ replayed batch recomputes the same partitions from the same inputs.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.times import instant_to_ntz, ntz_to_instant
+from gridmart.operators.upsert import key_match, latest_per_key, replace_by_key
 
 # Panel rows per entity bucket (all years); a micro-batch rewrites whole (year, bucket) partitions.
 ROWS_PER_BUCKET = 2_000_000
@@ -37,8 +41,21 @@ def _write_partitions(df: DataFrame, path: str, partition_by: list[str], mode: s
      .partitionBy(*partition_by).parquet(path))
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys) -> list:
-    return [left[k].eqNullSafe(right[k]) for k in keys]
+@dataclass(frozen=True)
+class UpsertRules:
+    """What an upsert stream needs to know about its records.
+
+    ``prepare`` turns raw messages into typed rows holding ``keys``, ``values`` and
+    ``order``; the winner per key has the greatest ``order``; ``columns`` are the
+    stored state's columns; ``empty_feed`` builds an empty message batch.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    values: Sequence[str]
+    columns: Sequence[str]
+    prepare: Callable[[DataFrame], DataFrame]
+    empty_feed: Callable[[SparkSession], DataFrame]
 
 
 class PanelUpsertStream:
@@ -52,11 +69,16 @@ class PanelUpsertStream:
 
     PARTITIONS = ["year", "_bucket"]
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, rules: UpsertRules, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rules = rules
         self.buckets = buckets
 
+    def _winners_of(self, rows: DataFrame) -> DataFrame:
+        r = self.rules
+        return latest_per_key(rows, r.keys, r.order, r.values, extra=["_bucket"])
+
     def _bucket(self):
         return F.pmod(F.xxhash64("country_name", "iso_code"), F.lit(self.buckets)).cast("int")
 
@@ -73,14 +95,16 @@ class PanelUpsertStream:
         """Reattach to state stored under ``root`` by an earlier run (after a stop or restart)."""
         self.buckets = self.spark.read.parquet(self._path("settings")).first()["buckets"]
         self._base_schema = self._read("base").schema
-        self._winner_schema = self._read("winners").schema
+        self._winner_schema = self._no_winners().schema
         self._merged_schema = self._read("merged").schema
         return self
 
-    def start_from(self, panel: DataFrame) -> None:
-        """Store the starting panel (standardized) as base and as the initial merged panel."""
-        from gridmart.plans import revisions as R
+    def _no_winners(self) -> DataFrame:
+        feed = self.rules.prepare(self.rules.empty_feed(self.spark)).withColumn("_bucket", self._bucket())
+        return self._winners_of(feed)
 
+    def start_from(self, panel: DataFrame) -> None:
+        """Store the starting panel (typed) as base and as the initial merged state."""
         if self.buckets is None:
             # Sized from the data: more entities spread each year over more partitions.
             self.buckets = max(1, -(-panel.count() // ROWS_PER_BUCKET))
@@ -88,43 +112,22 @@ class PanelUpsertStream:
             .parquet(self._path("settings"))
         base = panel.withColumn("_bucket", self._bucket())
         _write_partitions(base, self._path("base"), self.PARTITIONS, "static")
-        self._base_schema = self.spark.read.parquet(self._path("base")).schema
-        merged = R.apply_revisions(panel, R.latest_revisions(R.standardize_updates(self._empty_updates())))
-        _write_partitions(merged.withColumn("_bucket", self._bucket()), self._path("merged"), self.PARTITIONS,
-                          "static")
-        empty = R.latest_revisions(R.standardize_updates(self._empty_updates())).withColumn("_bucket", self._bucket())
+        empty = self._no_winners()
+        merged = replace_by_key(panel, empty, self.rules.keys, self.rules.columns).withColumn("_bucket", self._bucket())
+        _write_partitions(merged, self._path("merged"), self.PARTITIONS, "static")
         _write_partitions(empty, self._path("winners"), self.PARTITIONS, "static")
-        self._winner_schema = empty.schema
-        self._merged_schema = merged.withColumn("_bucket", self._bucket()).schema
-
-    def _empty_updates(self) -> DataFrame:
-        from gridmart.plans.warehouse import STANDARD_SPEC
-
-        cols = ["update_id bigint", "received_at timestamp_ntz", "published_at timestamp_ntz"]
-        cols += [f"{src} string" for src, _, _ in STANDARD_SPEC]
-        return self.spark.createDataFrame([], ", ".join(cols))
+        self.open()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of messages into the winners and merged tables."""
-        from gridmart.plans import revisions as R
-
-        fresh = R.latest_revisions(R.standardize_updates(batch)).withColumn("_bucket", self._bucket())
-        fresh = fresh.checkpoint(eager=True)
+        r = self.rules
+        fresh = self._winners_of(r.prepare(batch).withColumn("_bucket", self._bucket())).checkpoint(eager=True)
         # Touched partitions: bounded by years times buckets, so broadcasting them is safe.
         touched = F.broadcast(fresh.select(*self.PARTITIONS).distinct())
         old = self._read("winners", self._winner_schema).join(touched, self.PARTITIONS, "left_semi")
-        cols = [c for c in fresh.columns]
-        both = old.select(*cols).unionByName(fresh.select(*cols))
-        values = [c for c in cols if c not in ("country_name", "iso_code", "year", "update_id", "published_at",
-                                               "_bucket")]
-        best = F.max(F.struct("published_at", "update_id", *values)).alias("_b")
-        winners = (both.groupBy("country_name", "iso_code", "year", "_bucket").agg(best)
-                   .select("country_name", "iso_code", "year", *[F.col(f"_b.{c}").alias(c) for c in values],
-                           F.col("_b.update_id").alias("update_id"), F.col("_b.published_at").alias("published_at"),
-                           "_bucket")
-                   .select(*cols).checkpoint(eager=True))
+        winners = self._winners_of(old.select(*fresh.columns).unionByName(fresh)).checkpoint(eager=True)
         base = self._read("base", self._base_schema).join(touched, self.PARTITIONS, "left_semi")
-        merged = R.apply_revisions(base.drop("_bucket"), winners.drop("_bucket")) \
+        merged = replace_by_key(base.drop("_bucket"), winners.drop("_bucket"), r.keys, r.columns) \
             .withColumn("_bucket", self._bucket()).checkpoint(eager=True)
         _write_partitions(winners, self._path("winners"), self.PARTITIONS)
         _write_partitions(merged, self._path("merged"), self.PARTITIONS)
@@ -138,10 +141,8 @@ class PanelUpsertStream:
         query.awaitTermination(timeout)
 
     def merged(self) -> DataFrame:
-        """The current merged panel (standardized columns plus the winning ``update_id``)."""
-        from gridmart.plans.revisions import MERGED_COLUMNS
-
-        return self._read("merged", self._merged_schema).select(*MERGED_COLUMNS)
+        """The current merged state, in the rules' columns."""
+        return self._read("merged", self._merged_schema).select(*self.rules.columns)
 
 
 class HourlyRevisionCounts:
@@ -181,7 +182,7 @@ class HourlyRevisionCounts:
         touched = F.broadcast(changed.select("window_date").distinct())
         old = (self.spark.read.schema(self.schema).parquet(self._path("counts"))
                .join(touched, "window_date", "left_semi"))
-        kept = old.join(changed, _key_match(old, changed, self.KEY), "left_anti")
+        kept = old.join(changed, key_match(old, changed, self.KEY), "left_anti")
         rows = kept.unionByName(changed.select(*kept.columns)).checkpoint(eager=True)
         _write_partitions(rows, self._path("counts"), ["window_date"])
 
