@@ -43,11 +43,6 @@ SOURCES = (
     (9, "nuclear", "Nuclear", "Low Carbon", False, True, "nuclear_electricity", "nuclear_share_elec"),
 )
 
-SOURCE_DIMENSION_SCHEMA = (
-    "source_key int, source_code string, source_name string, source_group string, "
-    "is_renewable boolean, is_low_carbon boolean"
-)
-
 # Population bands; each band includes its upper edge.
 POPULATION_EDGES = (1_000_000.0, 10_000_000.0, 100_000_000.0)
 POPULATION_LABELS = ("Até 1 milhão", "1 a 10 milhões", "10 a 100 milhões", "Acima de 100 milhões")

@@ -23,6 +23,7 @@ from gridmart.operators.reshape import unpivot_measures
 from gridmart.operators.staging import cast_columns, code_has_length, require_fields
 from gridmart.plans import energy_spec as spec
 from gridmart.sources import store
+from gridmart.sources.literal import literal_table
 
 # (source column, output name, type) of the staged panel.
 STANDARD_SPEC = (
@@ -126,11 +127,8 @@ def source_observations(countries: DataFrame) -> DataFrame:
 def source_dimension(spark: SparkSession) -> DataFrame:
     """The nine-row energy source classification, built as literals in the JVM."""
     names = ["source_key", "source_code", "source_name", "source_group", "is_renewable", "is_low_carbon"]
-    rows = F.array(*[
-        F.struct(*[F.lit(v).alias(n) for v, n in zip(s[:6], names)]) for s in spec.SOURCES
-    ])
-    return spark.range(1).select(F.inline(rows)).select(
-        F.col("source_key").cast("int"), *names[1:])
+    types = ["int", "string", "string", "string", "boolean", "boolean"]
+    return literal_table(spark, [s[:6] for s in spec.SOURCES], names, types)
 
 
 def date_dimension(metrics: DataFrame, as_of: dt.date) -> DataFrame:
