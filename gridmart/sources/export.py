@@ -9,13 +9,16 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
     """Write ``df`` as headered, standard-quoted CSV at ``path`` and read it back with ``df``'s schema.
 
     With ``single_file`` the rows are gathered into one file (the result is
-    computed in parallel first; only the final write is one task).
+    computed in parallel first; only the final write is one task). White space
+    around values is kept: names such as ``'Loka '`` must come back unchanged.
     """
     out = df.repartition(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("escape", '"').option("quote", '"')
-     .option("nullValue", "").option("emptyValue", '""').csv(path))
+     .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return (df.sparkSession.read.schema(df.schema).option("header", True).option("escape", '"')
-            .option("quote", '"').option("mode", "FAILFAST").csv(path))
+            .option("quote", '"').option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def compare_bags(name: str, expected: DataFrame, actual: DataFrame) -> tuple[str, int, bool]:
