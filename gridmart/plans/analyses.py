@@ -8,7 +8,7 @@ rows, taken before any filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmart.operators import analytics as A
@@ -190,8 +190,9 @@ def share_generation_consistency(fact: DataFrame, dim_country: DataFrame, dim_so
                                  tolerance: float = 1.0) -> DataFrame:
     """Per source: fact rows with a reported share, and those more than ``tolerance`` points off the implied share."""
     rows = fact.join(dim_country.select("country_key", "country_name", "iso_code"), "country_key")
-    totals = rows.groupBy("country_name", "iso_code", "date_key").agg(F.sum("electricity_twh").alias("_total"))
-    checked = (rows.join(totals, ["country_name", "iso_code", "date_key"])
+    # One entity-year holds at most one row per source, so the window partitions are tiny.
+    entity_year = Window.partitionBy("country_name", "iso_code", "date_key")
+    checked = (rows.withColumn("_total", F.sum("electricity_twh").over(entity_year))
                .where(F.col("electricity_share_pct").isNotNull() & (F.col("_total") > 0))
                .join(F.broadcast(dim_source.select("source_key", "source_code")), "source_key"))
     implied = F.lit(100.0) * F.col("electricity_twh") / F.col("_total")

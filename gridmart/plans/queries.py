@@ -305,7 +305,7 @@ ROLLUP = ("dw", "fact_energy_generation_annual_grouped")
 def stored_rollup(wh: W.EnergyWarehouse) -> DataFrame:
     """The stored pre-aggregate by year, country name and source group, built on first use."""
     if not getattr(wh, "_rollup_built", False):
-        rollup = AN.group_breakdown(wh.star()).repartitionByRange("year", "country_name")
+        rollup = AN.group_breakdown(wh.star())
         store.replace_table(rollup, wh.root, *ROLLUP, partition_by=["year"])
         wh._rollup_built = True
         wh._frames.pop(ROLLUP, None)

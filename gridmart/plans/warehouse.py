@@ -301,8 +301,6 @@ class EnergyWarehouse:
         store.replace_table(dim_date, self.root, "dw", "dim_date")
         dim_source = store.replace_table(dim_source, self.root, "dw", "dim_energy_source")
         fact = load_fact(self.observations(), dim_country, dim_source, self.params.loaded_at)
-        # Range placement keeps files few per date and spreads a large year over many tasks.
-        fact = fact.repartitionByRange("date_key", "country_key", "source_key")
         store.replace_table(fact, self.root, "dw", "fact_energy_generation", ["date_key"])
 
     def build(self, raw: DataFrame | None = None, check=None) -> "EnergyWarehouse":

@@ -60,6 +60,11 @@ def replace_table(df: DataFrame, root: str, layer: str, name: str,
     path = table_path(root, layer, name)
     if _reads_path(df, path):
         df = df.checkpoint(eager=True)
+    if partition_by:
+        # Cluster rows by partition value so each task writes few files; adaptive
+        # execution splits a large partition value over several tasks and merges
+        # small ones, with no sampling pass over the input.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

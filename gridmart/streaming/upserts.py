@@ -35,9 +35,10 @@ def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger:
 def _write_partitions(df: DataFrame, path: str, partition_by: list[str], mode: str = "dynamic") -> None:
     """Write ``df`` partitioned; in dynamic mode only the partitions present in ``df`` are replaced.
 
-    Rows are first clustered by partition so each partition is written as one file.
+    Rows are first clustered by partition (a large partition split over tasks by
+    adaptive execution), so each partition is written as few files.
     """
-    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", mode)
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy(*partition_by).parquet(path))
 
 
