@@ -65,7 +65,8 @@ def replace_table(df: DataFrame, root: str, layer: str, name: str,
         # execution splits a large partition value over several tasks and merges
         # small ones, with no sampling pass over the input.
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
+    # A full refresh replaces every partition, whatever the session's overwrite mode.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -139,3 +139,22 @@ def test_inferred_types(spark, small_dir):
     assert infer_types(spark.createDataFrame([("1.5e3",), ("2",)], "a string")).first().inferred_type == "double"
     assert infer_types(spark.createDataFrame([(" 1",)], "a string")).first().inferred_type == "string"
     assert infer_types(spark.createDataFrame([(None,)], "a string")).first().inferred_type == "string"
+
+
+def test_partitioned_full_refresh_drops_vanished_partitions(spark, scratch):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        store.replace_table(spark.range(6).selectExpr("id", "id % 3 AS p"), scratch, "dw", "t", ["p"])
+        again = store.replace_table(spark.range(2).selectExpr("id", "id % 3 AS p"), scratch, "dw", "t", ["p"])
+        assert sorted(tuple(r) for r in again.collect()) == [(0, 0), (1, 1)]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_cluster_settings_scale_with_input():
+    from gridmart.plans.cluster import recommended_conf
+    small = recommended_conf(10 * 1024**3, 100)
+    large = recommended_conf(100 * 1024**4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
