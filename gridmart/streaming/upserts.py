@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from gridmart.functions.times import instant_to_ntz, ntz_to_instant
 from gridmart.operators.upsert import key_match, latest_per_key, replace_by_key
 
-# Panel rows per entity bucket (all years); a micro-batch rewrites whole (year, bucket) partitions.
-ROWS_PER_BUCKET = 2_000_000
+# Rows per key bucket; a micro-batch rewrites only the buckets its messages touch.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,6 +49,9 @@ class UpsertRules:
     ``prepare`` turns raw messages into typed rows holding ``keys``, ``values`` and
     ``order``; the winner per key has the greatest ``order``; ``columns`` are the
     stored state's columns; ``empty_feed`` builds an empty message batch.
+    ``derived`` names tables kept current from the merged state: each builder maps
+    merged rows of some buckets (with their ``_bucket``) to derived rows of the
+    same buckets, so a micro-batch rebuilds only what it touched.
     """
 
     keys: Sequence[str]
@@ -57,18 +60,21 @@ class UpsertRules:
     columns: Sequence[str]
     prepare: Callable[[DataFrame], DataFrame]
     empty_feed: Callable[[SparkSession], DataFrame]
+    derived: Sequence[tuple[str, Callable[[DataFrame], DataFrame]]] = ()
 
 
 class PanelUpsertStream:
     """Streaming upsert of revisions into the panel, keeping the merged panel current.
 
     Tables below ``root``: ``base`` (the starting panel), ``winners`` (the current
-    winning revision per key) and ``merged`` (the current panel). All three are
-    partitioned by year and a hash bucket of the entity, so a micro-batch rewrites
-    only the (year, bucket) partitions its revisions touch.
+    winning revision per key), ``merged`` (the current panel) and the derived
+    tables. All are partitioned by a hash bucket of the key, the number of buckets
+    sized from the data, so a micro-batch rewrites only the buckets its revisions
+    touch and a bucket stays around ``ROWS_PER_BUCKET`` rows however large the
+    panel grows.
     """
 
-    PARTITIONS = ["year", "_bucket"]
+    PARTITIONS = ["_bucket"]
 
     def __init__(self, spark: SparkSession, root: str, rules: UpsertRules, buckets: int | None = None):
         self.spark = spark
@@ -81,7 +87,7 @@ class PanelUpsertStream:
         return latest_per_key(rows, r.keys, r.order, r.values, extra=["_bucket"])
 
     def _bucket(self):
-        return F.pmod(F.xxhash64("country_name", "iso_code"), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(*self.rules.keys), F.lit(self.buckets)).cast("int")
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -107,7 +113,7 @@ class PanelUpsertStream:
     def start_from(self, panel: DataFrame) -> None:
         """Store the starting panel (typed) as base and as the initial merged state."""
         if self.buckets is None:
-            # Sized from the data: more entities spread each year over more partitions.
+            # Sized from the data: a larger panel is spread over more buckets.
             self.buckets = max(1, -(-panel.count() // ROWS_PER_BUCKET))
         self.spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.mode("overwrite") \
             .parquet(self._path("settings"))
@@ -118,12 +124,42 @@ class PanelUpsertStream:
         _write_partitions(merged, self._path("merged"), self.PARTITIONS, "static")
         _write_partitions(empty, self._path("winners"), self.PARTITIONS, "static")
         self.open()
+        merged = self._read("merged", self._merged_schema)
+        for name, build in self.rules.derived:
+            _write_partitions(self._marked(build(merged), False), self._path(name), self.PARTITIONS, "static")
+
+    @staticmethod
+    def _marked(rows: DataFrame, marker: bool) -> DataFrame:
+        return rows.withColumn("_marker", F.lit(marker))
+
+    def _refresh_derived(self, merged: DataFrame, touched: DataFrame) -> None:
+        """Rebuild the derived tables' touched partitions.
+
+        Every touched partition gets one marker row besides its derived rows, so the
+        dynamic overwrite also replaces a partition whose derived rows all vanished;
+        readers drop the marker rows.
+        """
+        for name, build in self.rules.derived:
+            rows = self._marked(build(merged), False)
+            markers = touched.select(*[
+                F.col(f.name) if f.name in self.PARTITIONS else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in rows.schema.fields if f.name != "_marker"
+            ]).withColumn("_marker", F.lit(True))
+            _write_partitions(rows.unionByName(markers), self._path(name), self.PARTITIONS)
+
+    def derived(self, name: str) -> DataFrame:
+        """A derived table as currently maintained (marker rows removed)."""
+        build = dict(self.rules.derived)[name]
+        merged = self._read("merged", self._merged_schema)
+        schema = self._marked(build(merged.limit(0)), False).schema
+        table = self._read(name, schema)
+        return table.where(~F.col("_marker")).drop("_marker", "_bucket")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of messages into the winners and merged tables."""
         r = self.rules
         fresh = self._winners_of(r.prepare(batch).withColumn("_bucket", self._bucket())).checkpoint(eager=True)
-        # Touched partitions: bounded by years times buckets, so broadcasting them is safe.
+        # Touched buckets: at most the bucket count, so broadcasting them is safe.
         touched = F.broadcast(fresh.select(*self.PARTITIONS).distinct())
         old = self._read("winners", self._winner_schema).join(touched, self.PARTITIONS, "left_semi")
         winners = self._winners_of(old.select(*fresh.columns).unionByName(fresh)).checkpoint(eager=True)
@@ -132,6 +168,7 @@ class PanelUpsertStream:
             .withColumn("_bucket", self._bucket()).checkpoint(eager=True)
         _write_partitions(winners, self._path("winners"), self.PARTITIONS)
         _write_partitions(merged, self._path("merged"), self.PARTITIONS)
+        self._refresh_derived(merged, touched)
 
     def run(self, source: DataFrame, trigger_once: bool = True, timeout: float | None = None) -> None:
         """Process every available message, then stop; progress is kept in the checkpoint."""
@@ -153,7 +190,7 @@ class HourlyRevisionCounts:
     messages arriving weeks late still count. A redelivered message is dropped by
     deduplication within the watermark. The aggregation runs in update mode and each
     micro-batch upserts the changed (hour, entity-year) counts into a table
-    partitioned by day.
+    partitioned by month, rewriting only the months it touched.
     """
 
     KEY = ["window_start", "country", "iso_code", "year"]
@@ -163,7 +200,7 @@ class HourlyRevisionCounts:
         self.root = root.rstrip("/")
         self.lateness = lateness
         self.schema = ("window_start timestamp_ntz, country string, iso_code string, year string, n bigint, "
-                       "window_date date")
+                       "window_month date")
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -179,17 +216,18 @@ class HourlyRevisionCounts:
         )
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("window_date", F.to_date("window_start")).checkpoint(eager=True)
-        touched = F.broadcast(changed.select("window_date").distinct())
+        changed = batch.withColumn("window_month", F.to_date(F.date_trunc("month", "window_start"))) \
+            .checkpoint(eager=True)
+        touched = F.broadcast(changed.select("window_month").distinct())
         old = (self.spark.read.schema(self.schema).parquet(self._path("counts"))
-               .join(touched, "window_date", "left_semi"))
+               .join(touched, "window_month", "left_semi"))
         kept = old.join(changed, key_match(old, changed, self.KEY), "left_anti")
         rows = kept.unionByName(changed.select(*kept.columns)).checkpoint(eager=True)
-        _write_partitions(rows, self._path("counts"), ["window_date"])
+        _write_partitions(rows, self._path("counts"), ["window_month"])
 
     def run(self, source: DataFrame, timeout: float | None = None) -> None:
         self.spark.createDataFrame([], self.schema).write.mode("overwrite") \
-            .partitionBy("window_date").parquet(self._path("counts"))
+            .partitionBy("window_month").parquet(self._path("counts"))
         query = (self.aggregate(source).writeStream.outputMode("update").foreachBatch(self._upsert)
                  .option("checkpointLocation", self._path("checkpoint")).trigger(availableNow=True).start())
         query.awaitTermination(timeout)
