@@ -416,3 +416,74 @@ WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.country_name = s.country_name
 UNION ALL
 SELECT * EXCLUDE (published_at, update_id), update_id FROM winners
 """
+
+# CSV deliveries: records split by standard quoting, aligned to their file's header by name.
+_CSV_CTES = r"""
+parsed AS (
+  SELECT file_name, line_no, line,
+         list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"]*)', 1),
+                        lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                                  THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS vals
+  FROM panel_csv_lines
+),
+headers AS (SELECT file_name, vals AS header FROM parsed WHERE line_no = 1),
+records AS (
+  SELECT p.file_name, p.line_no, p.line, p.vals, h.header, len(p.vals) AS found, len(h.header) AS expected
+  FROM parsed p JOIN headers h USING (file_name) WHERE p.line_no > 1
+)"""
+
+
+def _csv_field(name: str) -> str:
+    return (f"nullif(CASE WHEN list_position(header, '{name}') IS NOT NULL "
+            f"THEN vals[list_position(header, '{name}')] END, '') AS {name}")
+
+
+READ_CSV_RECORDS = f"""
+WITH {_CSV_CTES.strip()}
+SELECT file_name, line_no, CAST(found AS INTEGER) AS field_count, {_csv_field('country')}, {_csv_field('iso_code')},
+       {_csv_field('year')}
+FROM records WHERE found = expected
+"""
+
+MALFORMED_CSV_RECORDS = f"""
+WITH {_CSV_CTES.strip()}
+SELECT file_name, line_no, CAST(expected AS INTEGER) AS expected_fields, CAST(found AS INTEGER) AS found_fields, line
+FROM records WHERE found <> expected
+"""
+
+_PANEL_USED = _PANEL_COLUMNS[:23]
+
+ALIGNED_CSV_RECORDS = f"""
+WITH {_CSV_CTES.strip()}
+SELECT file_name, line_no, {", ".join(_csv_field(c) for c in _PANEL_USED)}
+FROM records WHERE found = expected
+"""
+
+CSV_LAYOUT_CENSUS = f"""
+WITH {_CSV_CTES.strip()},
+counts AS (SELECT file_name, count(*) AS n FROM panel_csv_lines WHERE line_no > 1 GROUP BY file_name)
+SELECT h.file_name, CAST(len(h.header) AS INTEGER) AS header_fields, coalesce(c.n, 0) AS data_records,
+       array_to_string(list_filter([{", ".join(f"'{c}'" for c in _PANEL_USED)}],
+                                   lambda x: NOT list_contains(h.header, x)), ',') AS missing_columns,
+       array_to_string(list_filter(h.header, lambda x: NOT list_contains([{", ".join(f"'{c}'" for c in _PANEL_USED)}], x)),
+                       ',') AS extra_columns
+FROM headers h LEFT JOIN counts c USING (file_name)
+"""
+
+_NULLED = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i} AS pos, CASE WHEN {c} IN ('', 'NA', 'NaN', 'nan') THEN NULL ELSE {c} END AS v "
+    f"FROM energy_panel" for i, c in enumerate(_PANEL_COLUMNS)
+)
+
+INFERRED_COLUMN_TYPES = rf"""
+WITH vals AS ({_NULLED})
+SELECT column_name,
+  CASE WHEN count(v) = 0 THEN 'string'
+       WHEN count(v) FILTER (WHERE NOT (regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL)) = 0
+         THEN 'bigint'
+       WHEN count(v) FILTER (WHERE NOT regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')) = 0
+         THEN 'double'
+       ELSE 'string' END AS inferred_type,
+  count(v) AS non_null_values
+FROM vals GROUP BY column_name, pos
+"""

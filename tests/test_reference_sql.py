@@ -31,7 +31,12 @@ CASES = {
     "version_numbers": R.VERSION_NUMBERS, "validity_ranges": R.VALIDITY_RANGES,
     "country_surrogate_keys": R.COUNTRY_SURROGATE_KEYS, "current_versions": R.CURRENT_VERSIONS,
     "point_in_time_country": R.POINT_IN_TIME_COUNTRY, "load_generation_fact": R.GENERATION_FACT,
-    "null_fact_keys": R.NULL_FACT_KEYS,
+    "null_fact_keys": R.NULL_FACT_KEYS, "infer_column_types": R.INFERRED_COLUMN_TYPES,
+}
+
+DELIVERY_CASES = {
+    "read_csv_records": R.READ_CSV_RECORDS, "malformed_records": R.MALFORMED_CSV_RECORDS,
+    "align_deliveries_by_name": R.ALIGNED_CSV_RECORDS, "csv_layout_census": R.CSV_LAYOUT_CENSUS,
 }
 
 REVISION_CASES = {
@@ -68,3 +73,13 @@ def test_revision_query_matches_reference_sql(spark, tables, name):
     ours = getattr(revisions, name)(spark, folder).collect()
     expected = con.execute(REVISION_CASES[name]).fetchall()
     assert_same_bag([tuple(r) for r in ours], expected, name)
+
+
+@pytest.mark.parametrize("name", sorted(DELIVERY_CASES))
+def test_delivery_query_matches_reference_sql(spark, tables, name):
+    from gridmart.plans import deliveries
+    folder, con = tables
+    fn = getattr(deliveries, name)
+    df = fn(deliveries.read_lines(spark, folder)) if name == "malformed_records" else fn(spark, folder)
+    expected = con.execute(DELIVERY_CASES[name]).fetchall()
+    assert_same_bag([tuple(r) for r in df.collect()], expected, name)
