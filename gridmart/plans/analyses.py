@@ -207,3 +207,37 @@ def rollup_reconciliation(star_breakdown: DataFrame, rollup_breakdown: DataFrame
     r = rollup_breakdown.select("country_name", "source_group", F.col("electricity_twh").alias("rollup_twh"))
     return s.join(r, ["country_name", "source_group"], "full_outer")
 
+
+
+def share_total_outliers(observations: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """Country-years whose reported source shares add up to more than ``tolerance`` points off 100.
+
+    Only country-years with at least one reported share are judged; repeated panel
+    rows repeat their shares and so show up here too.
+    """
+    per_year = observations.groupBy("country_name", "iso_code", "year").agg(
+        F.count("electricity_share_pct").alias("shares_reported"),
+        F.sum("electricity_share_pct").alias("share_total"))
+    return per_year.where((F.col("shares_reported") > 0)
+                          & (F.abs(F.col("share_total") - F.lit(100.0)) > F.lit(tolerance)))
+
+
+def band_transitions(dim_country: DataFrame) -> DataFrame:
+    """Moves between bands from one country version to the next, per decade of the new version.
+
+    One row per decade, band kind (population or GDP per head), band left and band
+    entered, with the number of such moves. Versions of an entity are ordered by
+    start year; the window partitions are one entity's versions.
+    """
+    w = Window.partitionBy("country_name", "iso_code").orderBy("start_year")
+    kinds = []
+    for kind, col in (("population", "population_band"), ("gdp_per_capita", "gdp_per_capita_band")):
+        moved = (dim_country.select("start_year", F.col(col).alias("to_band"),
+                                    F.lag(col).over(w).alias("from_band"))
+                 .where(F.col("from_band").isNotNull() & (F.col("from_band") != F.col("to_band")))
+                 .select((F.floor(F.col("start_year") / 10) * 10).cast("int").alias("decade"),
+                         F.lit(kind).alias("band_kind"), "from_band", "to_band"))
+        kinds.append(moved)
+    return (kinds[0].unionByName(kinds[1])
+            .groupBy("decade", "band_kind", "from_band", "to_band")
+            .agg(F.count(F.lit(1)).alias("transitions")))

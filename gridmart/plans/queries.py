@@ -297,6 +297,16 @@ def share_generation_consistency(spark: SparkSession, input_dir: str) -> DataFra
     return AN.share_generation_consistency(wh.fact(), wh.dim_country(), wh.dim_source())
 
 
+def share_total_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Country-years whose reported shares do not add up to about 100 percent."""
+    return AN.share_total_outliers(_wh(spark, input_dir).observations())
+
+
+def band_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Band moves between consecutive country versions, per decade."""
+    return AN.band_transitions(_wh(spark, input_dir).dim_country())
+
+
 # ---------------------------------------------------------------- rollup
 
 ROLLUP = ("dw", "fact_energy_generation_annual_grouped")

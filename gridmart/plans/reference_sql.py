@@ -487,3 +487,22 @@ SELECT column_name,
   count(v) AS non_null_values
 FROM vals GROUP BY column_name, pos
 """
+
+SHARE_TOTAL_OUTLIERS = _q(STAR_CTES, """
+SELECT country_name, iso_code, year, count(electricity_share_pct) AS shares_reported,
+       sum(electricity_share_pct) AS share_total
+FROM observations GROUP BY country_name, iso_code, year
+HAVING count(electricity_share_pct) > 0 AND abs(sum(electricity_share_pct) - 100.0) > 1.0""")
+
+BAND_TRANSITIONS = _q(STAR_CTES + """,
+moves AS (
+  SELECT start_year, 'population' AS band_kind, population_band AS to_band,
+         lag(population_band) OVER (PARTITION BY country_name, iso_code ORDER BY start_year) AS from_band
+  FROM dim_country
+  UNION ALL
+  SELECT start_year, 'gdp_per_capita', gdp_per_capita_band,
+         lag(gdp_per_capita_band) OVER (PARTITION BY country_name, iso_code ORDER BY start_year)
+  FROM dim_country
+)""", """
+SELECT CAST(floor(start_year / 10) * 10 AS INTEGER) AS decade, band_kind, from_band, to_band, count(*) AS transitions
+FROM moves WHERE from_band IS NOT NULL AND from_band <> to_band GROUP BY 1, 2, 3, 4""")

@@ -158,3 +158,45 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"é1.')), max_size=8)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(records=st.lists(st.lists(field_text, min_size=1, max_size=6), min_size=1, max_size=20))
+def test_csv_split_round_trips_python_csv_writer(spark, records):
+    import csv
+    import io
+
+    from gridmart.functions.csv_text import fields
+
+    lines = []
+    for rec in records:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(rec)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r.i: list(r.f) for r in df.select("i", fields(F.col("line")).alias("f")).collect()}
+    for i, rec in enumerate(records):
+        assert got[i] == rec, (lines[i], got[i], rec)
+
+
+number_text = st.one_of(
+    st.from_regex(r"\A[ \t]?[+-]?[0-9]{1,6}(\.[0-9]{0,3})?([eE][+-]?[0-9]{1,2})?[ \t]?\Z"),
+    st.sampled_from(["1,234.5", "n/a", "NA", "NaN", "nan", "", " ", "1e", "--1", "1.2.3", "inf", "0x10", "1d"]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(number_text, min_size=1, max_size=30))
+def test_number_parsing_matches_the_plain_number_rule(spark, values):
+    import re
+
+    from gridmart.functions.values import NUMBER_PATTERN, parse_number
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: r.d for r in df.select("i", parse_number(F.col("v")).alias("d")).collect()}
+    for i, v in enumerate(values):
+        expected = float(v.strip()) if re.match(NUMBER_PATTERN, v) and v not in ("", "NA", "NaN", "nan") else None
+        assert got[i] == expected, (v, got[i])

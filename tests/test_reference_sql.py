@@ -32,6 +32,7 @@ CASES = {
     "country_surrogate_keys": R.COUNTRY_SURROGATE_KEYS, "current_versions": R.CURRENT_VERSIONS,
     "point_in_time_country": R.POINT_IN_TIME_COUNTRY, "load_generation_fact": R.GENERATION_FACT,
     "null_fact_keys": R.NULL_FACT_KEYS, "infer_column_types": R.INFERRED_COLUMN_TYPES,
+    "share_total_outliers": R.SHARE_TOTAL_OUTLIERS, "band_transitions": R.BAND_TRANSITIONS,
 }
 
 DELIVERY_CASES = {
