@@ -12,6 +12,7 @@ import datetime as dt
 import threading
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -283,9 +284,11 @@ class EnergyWarehouse:
         """Build the dimensions and the fact; ``check`` may veto before the star is published.
 
         ``check(metrics, observations, tables)`` sees the stored metrics and
-        observations and the unpublished star tables (the fact still a plan), and
-        raises to stop. The country dimension is frozen before the fact reads it,
-        because its keys come from a range placement that is fixed once.
+        observations and the unpublished star tables, and raises to stop. The
+        country dimension is frozen before the fact reads it, because its keys come
+        from a range placement that is fixed once. The fact is persisted while the
+        checks and the write both read it, so its joins run once; lost blocks are
+        recomputed from lineage.
         """
         metrics = self.metrics()
         dim_source = source_dimension(self.spark)
@@ -293,15 +296,19 @@ class EnergyWarehouse:
         dim_country = country_dimension(metrics).checkpoint(eager=True)
         fact = load_fact(self.observations(), dim_country, dim_source, self.params.loaded_at)
         if check is not None:
-            check(metrics, self.observations(), {
-                "dw.dim_date": dim_date, "dw.dim_country": dim_country,
-                "dw.dim_energy_source": dim_source, "dw.fact_energy_generation": fact,
-            })
-        dim_country = store.replace_table(dim_country, self.root, "dw", "dim_country")
-        store.replace_table(dim_date, self.root, "dw", "dim_date")
-        dim_source = store.replace_table(dim_source, self.root, "dw", "dim_energy_source")
-        fact = load_fact(self.observations(), dim_country, dim_source, self.params.loaded_at)
-        store.replace_table(fact, self.root, "dw", "fact_energy_generation", ["date_key"])
+            fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if check is not None:
+                check(metrics, self.observations(), {
+                    "dw.dim_date": dim_date, "dw.dim_country": dim_country,
+                    "dw.dim_energy_source": dim_source, "dw.fact_energy_generation": fact,
+                })
+            store.replace_table(dim_country, self.root, "dw", "dim_country")
+            store.replace_table(dim_date, self.root, "dw", "dim_date")
+            store.replace_table(dim_source, self.root, "dw", "dim_energy_source")
+            store.replace_table(fact, self.root, "dw", "fact_energy_generation", ["date_key"])
+        finally:
+            fact.unpersist()
 
     def build(self, raw: DataFrame | None = None, check=None) -> "EnergyWarehouse":
         """Stage ``raw`` (or reuse the stored staging layer when None), normalize and model."""
