@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
@@ -22,10 +23,18 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
 
 
 def compare_bags(name: str, expected: DataFrame, actual: DataFrame) -> tuple[str, int, bool]:
-    """Row count of ``actual`` and whether it equals ``expected`` as a bag of rows."""
-    n = actual.count()
-    same = expected.exceptAll(actual).isEmpty() and actual.exceptAll(expected).isEmpty()
-    return name, n, same
+    """Row count of ``actual`` and whether it equals ``expected`` as a bag of rows.
+
+    One distributed pass: rows of both sides are counted per distinct row with
+    opposite signs; the bags are equal when every count cancels.
+    """
+    cols = expected.columns
+    both = (expected.select(*cols, F.lit(1).alias("_side"))
+            .unionByName(actual.select(*cols, F.lit(-1).alias("_side"))))
+    per_row = both.groupBy(*cols).agg(F.sum("_side").alias("_net"),
+                                      F.count_if(F.col("_side") < 0).alias("_actual"))
+    totals = per_row.agg(F.sum("_actual").alias("n"), F.count_if(F.col("_net") != 0).alias("bad")).first()
+    return name, int(totals["n"] or 0), totals["bad"] == 0
 
 
 def check_table(spark: SparkSession, checks: list[tuple[str, int, bool]]) -> DataFrame:

@@ -200,3 +200,11 @@ def test_number_parsing_matches_the_plain_number_rule(spark, values):
     for i, v in enumerate(values):
         expected = float(v.strip()) if re.match(NUMBER_PATTERN, v) and v not in ("", "NA", "NaN", "nan") else None
         assert got[i] == expected, (v, got[i])
+
+
+def test_bag_comparison_sees_multiplicity_and_values(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k int, v string")
+    assert export.compare_bags("same", a, a.orderBy("k"))[1:] == (3, True)
+    assert export.compare_bags("fewer", a, a.dropDuplicates())[1:] == (2, False)
+    other = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "k int, v string")
+    assert export.compare_bags("swapped", a, other)[1:] == (3, False)
