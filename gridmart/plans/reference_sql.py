@@ -506,3 +506,22 @@ moves AS (
 )""", """
 SELECT CAST(floor(start_year / 10) * 10 AS INTEGER) AS decade, band_kind, from_band, to_band, count(*) AS transitions
 FROM moves WHERE from_band IS NOT NULL AND from_band <> to_band GROUP BY 1, 2, 3, 4""")
+
+# The warehouse rules over the merged panel (revisions applied) instead of the bulk panel.
+_MERGED_BODY = MERGED_PANEL.strip()[len("WITH "):]
+_MERGED_CTES = _MERGED_BODY[:_MERGED_BODY.index("\nSELECT s.*")]
+_MERGED_SELECT = _MERGED_BODY[_MERGED_BODY.index("\nSELECT s.*"):]
+_STAR_AFTER_STAGING = STAR_CTES[len(STAGING_CTES):].replace("FROM country_rows", "FROM merged_country_rows")
+MERGED_STAR_CTES = (
+    _MERGED_CTES + ",\nmerged AS (" + _MERGED_SELECT + "\n),\n"
+    + "merged_country_rows AS (SELECT * EXCLUDE (update_id) FROM merged "
+    + "WHERE iso_code IS NOT NULL AND length(iso_code) = 3)" + _STAR_AFTER_STAGING
+)
+
+COUNTRY_DIMENSION_AFTER_UPDATES = _q(MERGED_STAR_CTES, "SELECT * FROM dim_country")
+MERGED_FACT_BY_NATURAL_KEY = _q(MERGED_STAR_CTES, """
+SELECT country_name, iso_code, year, source_code, electricity_twh, electricity_share_pct, population, gdp
+FROM fact""")
+MERGED_LATEST_GROUP_BREAKDOWN = _q(MERGED_STAR_CTES, """
+SELECT year, country_name, source_group, sum(electricity_twh) AS electricity_twh FROM latest
+GROUP BY year, country_name, source_group""")

@@ -43,6 +43,9 @@ DELIVERY_CASES = {
 REVISION_CASES = {
     "duplicate_update_messages": R.DUPLICATE_UPDATE_MESSAGES, "update_lateness_profile": R.UPDATE_LATENESS_PROFILE,
     "merge_panel_updates": R.MERGED_PANEL,
+    "country_dimension_after_updates": R.COUNTRY_DIMENSION_AFTER_UPDATES,
+    "stream_fact_refresh": R.MERGED_FACT_BY_NATURAL_KEY,
+    "stream_latest_breakdown": R.MERGED_LATEST_GROUP_BREAKDOWN,
 }
 
 
