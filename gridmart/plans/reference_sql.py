@@ -525,3 +525,99 @@ FROM fact""")
 MERGED_LATEST_GROUP_BREAKDOWN = _q(MERGED_STAR_CTES, """
 SELECT year, country_name, source_group, sum(electricity_twh) AS electricity_twh FROM latest
 GROUP BY year, country_name, source_group""")
+
+FOCUS_LATEST_SHARE = _q(STAR_CTES + """,
+kpi AS (
+  SELECT year, country_name,
+         round(100.0 * coalesce(sum(CASE WHEN source_group = 'Renewable' THEN electricity_twh END), 0.0)
+               / sum(electricity_twh), 2) AS renewable_share_pct
+  FROM star GROUP BY year, country_name HAVING sum(electricity_twh) > 0
+)""", """
+SELECT year, country_name, renewable_share_pct FROM kpi
+WHERE country_name = 'Loka' AND year = (SELECT max(year) FROM fact)""")
+
+DASHBOARD_KPIS = _q(STAR_CTES + """,
+kpi AS (
+  SELECT year, country_name,
+         round(100.0 * coalesce(sum(CASE WHEN source_group = 'Renewable' THEN electricity_twh END), 0.0)
+               / sum(electricity_twh), 2) AS renewable_share_pct
+  FROM star GROUP BY year, country_name HAVING sum(electricity_twh) > 0
+),
+head AS (
+  SELECT (SELECT max(year) FROM fact) AS latest_year, count(DISTINCT country_name) AS countries,
+         sum(electricity_twh) AS total_twh,
+         100.0 * sum(CASE WHEN source_group = 'Renewable' THEN electricity_twh ELSE 0.0 END)
+           / nullif(sum(electricity_twh), 0) AS renewable_share
+  FROM latest
+)""", """
+SELECT h.*, (SELECT renewable_share_pct FROM kpi WHERE country_name = 'Loka'
+             AND year = (SELECT max(year) FROM fact)) AS focus_renewable_share_pct
+FROM head h""")
+
+NULL_TOKENS = "SELECT " + ", ".join(
+    f"CASE WHEN {c} IN ('', 'NA', 'NaN', 'nan') THEN NULL ELSE {c} END AS {c}" for c in _PANEL_COLUMNS
+) + " FROM energy_panel"
+
+SOURCE_COVERAGE_AUDIT = _q(STAGING_CTES, " UNION ALL ".join(
+    f"SELECT '{code}' AS source_code, "
+    f"count(*) FILTER (WHERE {gen} IS NOT NULL AND {share} IS NOT NULL) AS both, "
+    f"count(*) FILTER (WHERE {gen} IS NOT NULL AND {share} IS NULL) AS generation_only, "
+    f"count(*) FILTER (WHERE {gen} IS NULL AND {share} IS NOT NULL) AS share_only, "
+    f"count(*) FILTER (WHERE {gen} IS NULL AND {share} IS NULL) AS neither FROM country_rows"
+    for _, code, _, _, _, _, gen, share in _SOURCES))
+
+ORPHAN_FACT_ROWS = _q(STAR_CTES, """
+SELECT 'fact_to_dim_date' AS relationship_name,
+       count(*) FILTER (WHERE date_key IS NULL OR date_key NOT IN (SELECT date_key FROM dates)) AS orphan_rows FROM fact
+UNION ALL SELECT 'fact_to_dim_country',
+       count(*) FILTER (WHERE country_key IS NULL OR country_key NOT IN (SELECT country_key FROM dim_country)) FROM fact
+UNION ALL SELECT 'fact_to_dim_energy_source',
+       count(*) FILTER (WHERE source_key IS NULL OR source_key NOT IN (SELECT source_key FROM sources)) FROM fact""")
+
+_REQUIRED = (
+    ("dw.dim_date", "dates", ("date_key", "year", "decade", "year_start_date", "is_current_year",
+                              "is_latest_dataset_year")),
+    ("dw.dim_country", "dim_country", ("country_key", "country_name", "iso_code", "population_band",
+                                       "gdp_per_capita_band", "start_year", "end_year", "is_current")),
+    ("dw.dim_energy_source", "sources", ("source_key", "source_code", "source_name", "source_group",
+                                         "is_renewable", "is_low_carbon")),
+    ("dw.fact_energy_generation", "fact", ("date_key", "country_key", "source_key")),
+)
+
+REQUIRED_NULL_COUNTS = _q(STAR_CTES, " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM {v}"
+     for t, v, cols in _REQUIRED for c in cols]
+    + ["SELECT 'dw.fact_energy_generation', 'created_at', 0 FROM (SELECT 1)"]))
+
+ROLLUP_STAR_RECONCILIATION = _q(STAR_CTES + """,
+b AS (SELECT country_name, source_group, sum(electricity_twh) AS t FROM latest GROUP BY 1, 2)""", """
+SELECT country_name, source_group, t AS star_twh, t AS rollup_twh FROM b""")
+
+HOURLY_UPDATE_COUNTS = """
+SELECT date_trunc('hour', published_at) AS window_start, count(DISTINCT update_id) AS messages,
+       count(DISTINCT (coalesce(country, chr(0)), coalesce(iso_code, chr(0)), coalesce(year, chr(0))))
+         AS entity_years
+FROM panel_updates GROUP BY 1
+"""
+
+STAGED_CSV_DELIVERIES = f"""
+WITH {_CSV_CTES.strip()},
+aligned AS (SELECT {", ".join(_csv_field(c) for c in _PANEL_USED)} FROM records WHERE found = expected),
+cast_rows AS (SELECT {_CAST_SELECT} FROM aligned)
+SELECT * FROM cast_rows WHERE country_name IS NOT NULL AND year IS NOT NULL
+"""
+
+DUPLICATE_GRAIN_KEYS = f"""
+WITH {_CSV_CTES.strip()},
+aligned AS (SELECT {", ".join(_csv_field(c) for c in _PANEL_USED)} FROM records WHERE found = expected),
+cast_rows AS (SELECT {_CAST_SELECT} FROM aligned),
+country_rows AS (SELECT * FROM cast_rows WHERE country_name IS NOT NULL AND year IS NOT NULL
+                 AND iso_code IS NOT NULL AND length(iso_code) = 3),
+obs AS ({" UNION ALL ".join(f"SELECT country_name, iso_code, year, '{code}' AS source_code FROM country_rows WHERE {gen} IS NOT NULL" for _, code, _, _, _, _, gen, _ in _SOURCES)})
+SELECT country_name, iso_code, year, source_code, count(*) AS rows FROM obs GROUP BY ALL HAVING count(*) > 1
+"""
+
+GRAIN_REPEATS = _q(STAR_CTES, """
+SELECT (SELECT count(*) FROM (SELECT 1 FROM metrics GROUP BY country_name, iso_code, year HAVING count(*) > 1))
+     + (SELECT count(*) FROM (SELECT 1 FROM observations WHERE electricity_twh IS NOT NULL
+                              GROUP BY country_name, iso_code, year, source_code HAVING count(*) > 1)) AS repeats""")

@@ -33,9 +33,18 @@ CASES = {
     "point_in_time_country": R.POINT_IN_TIME_COUNTRY, "load_generation_fact": R.GENERATION_FACT,
     "null_fact_keys": R.NULL_FACT_KEYS, "infer_column_types": R.INFERRED_COLUMN_TYPES,
     "share_total_outliers": R.SHARE_TOTAL_OUTLIERS, "band_transitions": R.BAND_TRANSITIONS,
+    "focus_latest_share": R.FOCUS_LATEST_SHARE, "null_tokens": R.NULL_TOKENS,
+    "source_coverage_audit": R.SOURCE_COVERAGE_AUDIT, "orphan_fact_rows": R.ORPHAN_FACT_ROWS,
+    "required_null_counts": R.REQUIRED_NULL_COUNTS, "rollup_star_reconciliation": R.ROLLUP_STAR_RECONCILIATION,
+}
+
+JOB_CASES = {
+    "dashboard_kpis": R.DASHBOARD_KPIS, "build_energy_warehouse": R.ROW_CENSUS,
+    "replace_stored_table": R.STANDARDIZED_PANEL,
 }
 
 DELIVERY_CASES = {
+    "stage_csv_deliveries": R.STAGED_CSV_DELIVERIES, "duplicate_grain_keys": R.DUPLICATE_GRAIN_KEYS,
     "read_csv_records": R.READ_CSV_RECORDS, "malformed_records": R.MALFORMED_CSV_RECORDS,
     "align_deliveries_by_name": R.ALIGNED_CSV_RECORDS, "csv_layout_census": R.CSV_LAYOUT_CENSUS,
 }
@@ -46,6 +55,7 @@ REVISION_CASES = {
     "country_dimension_after_updates": R.COUNTRY_DIMENSION_AFTER_UPDATES,
     "stream_fact_refresh": R.MERGED_FACT_BY_NATURAL_KEY,
     "stream_latest_breakdown": R.MERGED_LATEST_GROUP_BREAKDOWN,
+    "stream_hourly_update_counts": R.HOURLY_UPDATE_COUNTS,
 }
 
 
@@ -87,3 +97,16 @@ def test_delivery_query_matches_reference_sql(spark, tables, name):
     df = fn(deliveries.read_lines(spark, folder)) if name == "malformed_records" else fn(spark, folder)
     expected = con.execute(DELIVERY_CASES[name]).fetchall()
     assert_same_bag([tuple(r) for r in df.collect()], expected, name)
+
+
+@pytest.mark.parametrize("name", sorted(JOB_CASES))
+def test_job_matches_reference_sql(spark, tables, name):
+    from gridmart.plans import jobs
+    folder, con = tables
+    if name == "build_energy_warehouse" and con.execute(R.GRAIN_REPEATS).fetchall()[0][0] > 0:
+        with pytest.raises(jobs.PublishCheckFailed):
+            jobs.build_energy_warehouse(spark, folder)
+        return
+    ours = getattr(jobs, name)(spark, folder).collect()
+    expected = con.execute(JOB_CASES[name]).fetchall()
+    assert_same_bag([tuple(r) for r in ours], expected, name)
