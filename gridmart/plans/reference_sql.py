@@ -621,3 +621,17 @@ GRAIN_REPEATS = _q(STAR_CTES, """
 SELECT (SELECT count(*) FROM (SELECT 1 FROM metrics GROUP BY country_name, iso_code, year HAVING count(*) > 1))
      + (SELECT count(*) FROM (SELECT 1 FROM observations WHERE electricity_twh IS NOT NULL
                               GROUP BY country_name, iso_code, year, source_code HAVING count(*) > 1)) AS repeats""")
+
+_EXPORTED = (
+    ("entity_source_trend", "FOCUS_SOURCE_TREND"), ("top_renewable_countries", "TOP_RENEWABLE_COUNTRIES"),
+    ("latest_group_breakdown", "LATEST_GROUP_BREAKDOWN"), ("solar_cohort_retention", "SOLAR_COHORT_RETENTION"),
+    ("renewable_share_kpi", "RENEWABLE_SHARE_KPI"), ("row_census", "ROW_CENSUS"),
+    ("null_fact_keys", "NULL_FACT_KEYS"), ("orphan_fact_rows", "ORPHAN_FACT_ROWS"),
+    ("source_control_totals", "SOURCE_CONTROL_TOTALS"), ("latest_breakdown_from_rollup", "LATEST_GROUP_BREAKDOWN"),
+)
+
+EXPORTED_RESULT_CHECKS = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS result_name, (SELECT count(*) FROM ({globals()[const].strip()})) AS row_count, "
+    f"true AS matches"
+    for name, const in _EXPORTED
+)

@@ -40,7 +40,7 @@ CASES = {
 
 JOB_CASES = {
     "dashboard_kpis": R.DASHBOARD_KPIS, "build_energy_warehouse": R.ROW_CENSUS,
-    "replace_stored_table": R.STANDARDIZED_PANEL,
+    "replace_stored_table": R.STANDARDIZED_PANEL, "export_analysis_csv": R.EXPORTED_RESULT_CHECKS,
 }
 
 DELIVERY_CASES = {
