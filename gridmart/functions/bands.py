@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridmart.functions.values import guarded_ratio
+
 
 def band(
     value: Column,
@@ -33,3 +35,10 @@ def band(
         test = value <= F.lit(edge) if closed == "right" else value < F.lit(edge)
         expr = expr.when(test, F.lit(label))
     return expr.otherwise(F.lit(labels[-1]))
+
+
+def ratio_band(num: Column, den: Column, edges: Sequence[float], labels: Sequence[str],
+               closed: str = "left", unknown: str = "Unknown") -> Column:
+    """Band of ``num / den``; ``unknown`` unless both are positive (see ``guarded_ratio``)."""
+    ratio = guarded_ratio(num, den)
+    return band(ratio, edges, labels, closed=closed, unknown=unknown, known=ratio.isNotNull())

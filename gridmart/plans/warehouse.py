@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.functions.bands import band
+from gridmart.functions.bands import band, ratio_band
 from gridmart.functions.values import guarded_ratio
 from gridmart.operators.history import scd2_dimension
 from gridmart.operators.joins import point_in_time_join, star_join
@@ -92,9 +92,8 @@ def gdp_per_capita_col():
 
 
 def gdp_per_capita_band_col():
-    ratio = gdp_per_capita_col()
-    return band(ratio, spec.GDP_PER_CAPITA_EDGES, spec.GDP_PER_CAPITA_LABELS, closed="left",
-                unknown=spec.UNKNOWN_BAND, known=ratio.isNotNull())
+    return ratio_band(F.col("gdp"), F.col("population"), spec.GDP_PER_CAPITA_EDGES, spec.GDP_PER_CAPITA_LABELS,
+                      closed="left", unknown=spec.UNKNOWN_BAND)
 
 
 def country_year_metrics(countries: DataFrame) -> DataFrame:
