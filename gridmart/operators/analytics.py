@@ -85,26 +85,25 @@ def cohort_retention(df: DataFrame, entity: str, period: str, value: str, thresh
 
     Not survival: a member can drop out and return. Members without data in a
     period count as lost (the denominator is the cohort size). An offset appears
-    only when some member has an observation then. The cohort's first period is
-    found by aggregation and joined back, not by a self-join over all pairs.
+    only when some member has an observation then. Each entity's first period at
+    the threshold comes from a window over its own periods (bounded by the
+    calendar), not from a self-join over all pairs. Every member reaches the
+    threshold in its cohort period, so the cohort size is the count at offset 0.
     """
     hits = _entity_period_hits(df, entity, period, value, threshold)
-    members = _cohort_members(hits, entity, period, cohort)
-    sizes = members.groupBy(cohort).agg(F.count(F.lit(1)).alias(size))
+    first = F.min(F.when(F.col("_hit") == 1, F.col(period))).over(Window.partitionBy(entity))
     per_offset = (
-        hits.join(members, entity)
-        .where(F.col(period) >= F.col(cohort))
+        hits.withColumn(cohort, first)
+        .where(F.col(cohort).isNotNull() & (F.col(period) >= F.col(cohort)))
         .groupBy(cohort, (F.col(period) - F.col(cohort)).cast("int").alias(offset))
         .agg(F.sum("_hit").alias(retained))
     )
-    # One row per cohort period: bounded by the calendar, so broadcasting it is safe.
-    return (
-        per_offset.join(F.broadcast(sizes), cohort)
-        .select(
-            F.col(cohort).cast("int").alias(cohort), offset, F.col(size).cast("bigint").alias(size),
-            F.col(retained).cast("bigint").alias(retained),
-            round_half_away(percent(F.col(retained), F.col(size)), 2).alias(pct),
-        )
+    # One row per cohort and offset: a window per cohort over these few rows.
+    cohort_size = F.max(F.when(F.col(offset) == 0, F.col(retained))).over(Window.partitionBy(cohort))
+    return per_offset.select(
+        F.col(cohort).cast("int").alias(cohort), offset, cohort_size.cast("bigint").alias(size),
+        F.col(retained).cast("bigint").alias(retained),
+        round_half_away(percent(F.col(retained), cohort_size), 2).alias(pct),
     )
 
 
