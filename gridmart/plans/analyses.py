@@ -212,7 +212,7 @@ def rollup_reconciliation(star_breakdown: DataFrame, rollup_breakdown: DataFrame
 def share_total_outliers(observations: DataFrame, tolerance: float = 1.0) -> DataFrame:
     """Country-years whose reported source shares add up to more than ``tolerance`` points off 100.
 
-    Only country-years with at least one reported share are judged; repeated panel
+    Only country-years with at least one reported share are checked; repeated panel
     rows repeat their shares and so show up here too.
     """
     per_year = observations.groupBy("country_name", "iso_code", "year").agg(

@@ -128,7 +128,11 @@ def replace_stored_table(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def export_analysis_csv(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Export each stored analysis and audit as ``analytics_<result>.csv`` and verify the read-back."""
+    """Export each analysis and audit as ``analytics_<result>.csv`` and verify the read-back.
+
+    Each export is a folder of headered part files written in parallel, so no
+    result passes whole through one task.
+    """
     wh = QS.warehouse_for(spark, input_dir, P)
     out_dir = store.new_run_dir(spark, "exports")
     checks = []

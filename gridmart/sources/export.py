@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Write ``df`` as headered, standard-quoted CSV at ``path`` and read it back with ``df``'s schema.
 
-    With ``single_file`` the rows are gathered into one file (the result is
-    computed in parallel first; only the final write is one task). White space
+    ``path`` becomes a folder of part files, each with its own header line, written
+    in parallel; ``single_file`` gathers the rows into one file instead, which puts
+    the whole result through one task and suits only small results. White space
     around values is kept: names such as ``'Loka '`` must come back unchanged.
     """
     out = df.repartition(1) if single_file else df
