@@ -225,9 +225,18 @@ class HourlyRevisionCounts:
         rows = kept.unionByName(changed.select(*kept.columns)).checkpoint(eager=True)
         _write_partitions(rows, self._path("counts"), ["window_month"])
 
+    def _exists(self) -> bool:
+        try:
+            self.spark.read.schema(self.schema).parquet(self._path("counts"))
+            return True
+        except Exception:
+            return False
+
     def run(self, source: DataFrame, timeout: float | None = None) -> None:
-        self.spark.createDataFrame([], self.schema).write.mode("overwrite") \
-            .partitionBy("window_month").parquet(self._path("counts"))
+        """Count every available message, then stop; a later run resumes from the checkpoint."""
+        if not self._exists():
+            self.spark.createDataFrame([], self.schema).write.mode("overwrite") \
+                .partitionBy("window_month").parquet(self._path("counts"))
         query = (self.aggregate(source).writeStream.outputMode("update").foreachBatch(self._upsert)
                  .option("checkpointLocation", self._path("checkpoint")).trigger(availableNow=True).start())
         query.awaitTermination(timeout)
