@@ -66,8 +66,8 @@ class UpsertRules:
 class PanelUpsertStream:
     """Streaming upsert of revisions into the panel, keeping the merged panel current.
 
-    Tables below ``root``: ``base`` (the starting panel), ``winners`` (the current
-    winning revision per key), ``merged`` (the current panel) and the derived
+    Tables below ``root``: ``winners`` (the current winning revision per key),
+    ``merged`` (the current panel, starting as the given panel) and the derived
     tables. All are partitioned by a hash bucket of the key, the number of buckets
     sized from the data, so a micro-batch rewrites only the buckets its revisions
     touch and a bucket stays around ``ROWS_PER_BUCKET`` rows however large the
@@ -101,7 +101,6 @@ class PanelUpsertStream:
     def open(self) -> "PanelUpsertStream":
         """Reattach to state stored under ``root`` by an earlier run (after a stop or restart)."""
         self.buckets = self.spark.read.parquet(self._path("settings")).first()["buckets"]
-        self._base_schema = self._read("base").schema
         self._winner_schema = self._no_winners().schema
         self._merged_schema = self._read("merged").schema
         return self
@@ -111,14 +110,12 @@ class PanelUpsertStream:
         return self._winners_of(feed)
 
     def start_from(self, panel: DataFrame) -> None:
-        """Store the starting panel (typed) as base and as the initial merged state."""
+        """Store the starting panel (typed) as the initial merged state."""
         if self.buckets is None:
             # Sized from the data: a larger panel is spread over more buckets.
             self.buckets = max(1, -(-panel.count() // ROWS_PER_BUCKET))
         self.spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.mode("overwrite") \
             .parquet(self._path("settings"))
-        base = panel.withColumn("_bucket", self._bucket())
-        _write_partitions(base, self._path("base"), self.PARTITIONS, "static")
         empty = self._no_winners()
         merged = replace_by_key(panel, empty, self.rules.keys, self.rules.columns).withColumn("_bucket", self._bucket())
         _write_partitions(merged, self._path("merged"), self.PARTITIONS, "static")
@@ -156,15 +153,22 @@ class PanelUpsertStream:
         return table.where(~F.col("_marker")).drop("_marker", "_bucket")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of messages into the winners and merged tables."""
+        """Fold one micro-batch of messages into the winners and merged tables.
+
+        For the keys in the batch, the new winner is the later of the stored winner
+        and the batch's own; in the touched buckets of the merged table, every row
+        of those keys (a starting row or an earlier winner) gives way to it.
+        Replaying a batch recomputes the same buckets.
+        """
         r = self.rules
         fresh = self._winners_of(r.prepare(batch).withColumn("_bucket", self._bucket())).checkpoint(eager=True)
         # Touched buckets: at most the bucket count, so broadcasting them is safe.
         touched = F.broadcast(fresh.select(*self.PARTITIONS).distinct())
         old = self._read("winners", self._winner_schema).join(touched, self.PARTITIONS, "left_semi")
         winners = self._winners_of(old.select(*fresh.columns).unionByName(fresh)).checkpoint(eager=True)
-        base = self._read("base", self._base_schema).join(touched, self.PARTITIONS, "left_semi")
-        merged = replace_by_key(base.drop("_bucket"), winners.drop("_bucket"), r.keys, r.columns) \
+        changed = winners.join(fresh.select(*r.keys), key_match(winners, fresh, r.keys), "left_semi")
+        current = self._read("merged", self._merged_schema).join(touched, self.PARTITIONS, "left_semi")
+        merged = replace_by_key(current.drop("_bucket"), changed.drop("_bucket"), r.keys, r.columns) \
             .withColumn("_bucket", self._bucket()).checkpoint(eager=True)
         _write_partitions(winners, self._path("winners"), self.PARTITIONS)
         _write_partitions(merged, self._path("merged"), self.PARTITIONS)
