@@ -86,3 +86,9 @@ def test_plans_stay_in_the_jvm_without_nested_loops(spark, small_dir, name):
 def test_latest_slice_prunes_fact_partitions(spark, small_dir):
     plan = QS.latest_group_breakdown(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
     assert "PartitionFilters: [isnotnull(date_key" in plan and "scalar-subquery" in plan
+
+
+def test_narrow_queries_read_only_the_columns_they_need(spark, small_dir):
+    plan = QS.latest_group_breakdown(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<country_key:bigint,source_key:int,electricity_twh:double>" in plan
+    assert "created_at" not in plan and "population:" not in plan
