@@ -208,3 +208,35 @@ def test_bag_comparison_sees_multiplicity_and_values(spark):
     assert export.compare_bags("fewer", a, a.dropDuplicates())[1:] == (2, False)
     other = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "k int, v string")
     assert export.compare_bags("swapped", a, other)[1:] == (3, False)
+
+
+def test_retention_starts_at_one_hundred_percent(spark, small_dir):
+    rows = QS.solar_cohort_retention(spark, small_dir).where("years_since_threshold = 0").collect()
+    assert rows and all(r.retention_pct == 100.0 and r.retained_countries == r.cohort_size for r in rows)
+
+
+def test_staged_generation_reconciles_with_the_fact(spark, small_dir):
+    for r in QS.source_totals_reconciliation(spark, small_dir).collect():
+        if r.staged_twh is None:
+            assert r.fact_twh is None
+        else:
+            assert math.isclose(r.staged_twh, r.fact_twh, rel_tol=1e-9, abs_tol=1e-9), r
+
+
+def test_low_carbon_never_below_renewable_without_negative_nuclear(spark, small_dir):
+    low = QS.low_carbon_share_kpi(spark, small_dir).select("year", "country_name", "low_carbon_twh")
+    ren = QS.renewable_share_kpi(spark, small_dir).select("year", "country_name", "renewable_twh")
+    negative = (QS.star_join(spark, small_dir).where("source_code = 'nuclear' AND electricity_twh < 0")
+                .select("year", "country_name").distinct())
+    joined = low.join(ren, ["year", "country_name"])
+    assert joined.count() == ren.count()
+    below = joined.where(F.col("low_carbon_twh") < F.col("renewable_twh") - 1e-9).select("year", "country_name")
+    assert below.subtract(negative).count() == 0
+
+
+def test_top_renewable_by_year_agrees_with_the_latest_top(spark, small_dir):
+    latest = [(r.country_name, r.renewable_twh) for r in QS.top_renewable_countries(spark, small_dir).collect()]
+    year = QS.headline_kpis(spark, small_dir).first().year
+    by_year = [(r.country_name, r.renewable_twh) for r in
+               QS.top_renewable_by_year(spark, small_dir).where(F.col("year") == year).orderBy("rank").collect()]
+    assert by_year == latest
