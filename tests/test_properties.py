@@ -240,3 +240,21 @@ def test_top_renewable_by_year_agrees_with_the_latest_top(spark, small_dir):
     by_year = [(r.country_name, r.renewable_twh) for r in
                QS.top_renewable_by_year(spark, small_dir).where(F.col("year") == year).orderBy("rank").collect()]
     assert by_year == latest
+
+
+def test_more_laws(spark, small_dir, wh):
+    cov = {r.source_code: r for r in QS.source_coverage_audit(spark, small_dir).collect()}
+    fact = {r.source_code: r["count"] for r in
+            wh.fact().join(wh.dim_source(), "source_key").groupBy("source_code").count().collect()}
+    for code, r in cov.items():
+        assert r.both + r.generation_only == fact.get(code, 0)
+    assert QS.point_in_time_country(spark, small_dir).count() == wh.observations().count()
+    tokens = QS.null_tokens(spark, small_dir)
+    hit = F.lit(False)
+    for c in tokens.columns:
+        hit = hit | F.col(c).isin("", "NA", "NaN", "nan")
+    assert tokens.where(hit).count() == 0
+    trend = QS.country_source_trend(spark, small_dir).where(
+        (F.col("country_name") == "Loka") & F.col("source_name").isin("Solar", "Wind", "Hydro")).drop("country_name")
+    assert_same_bag([tuple(r) for r in trend.collect()],
+                    [tuple(r) for r in QS.entity_source_trend(spark, small_dir).collect()], "trend")
