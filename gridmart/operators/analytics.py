@@ -74,7 +74,8 @@ def threshold_cohorts(df: DataFrame, entity: str, period: str, value: str, thres
                       cohort: str = "cohort_year", size: str = "cohort_size") -> DataFrame:
     """Cohorts of entities by the first period their value reached ``threshold``, with their sizes."""
     members = _cohort_members(_entity_period_hits(df, entity, period, value, threshold), entity, period, cohort)
-    return members.groupBy(cohort).agg(F.count_distinct(entity).alias(size))
+    # One row per member entity, so a plain count is the number of distinct members.
+    return members.groupBy(cohort).agg(F.count(F.lit(1)).alias(size))
 
 
 def cohort_retention(df: DataFrame, entity: str, period: str, value: str, threshold: float,
