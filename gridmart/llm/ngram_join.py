@@ -17,6 +17,7 @@ with nothing. Only the id and the text are read; other columns don't matter.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from gridmart.llm import arrow_words
 from gridmart.llm.components import components, materialize
 
-SKETCH_BITS = 512
+#: Bits of the parity sketch, and of the folded one that prefix lists carry.
+SKETCH_BITS, FOLDED_BITS = 2048, 512
 _FACTORS = arrow_words.mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -211,9 +213,12 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     filled = table.filter("n > 0 and doc is not null")
     classes = materialize(filled.groupBy("f1", "f2", "n").agg(F.min("doc").alias("first")), "classes")
     copies = filled.select("doc", "f1", "f2", "n").join(classes, ["f1", "f2", "n"]).select("doc", "first")
-    distinct = filled.join(classes.select(F.col("first").alias("doc"), "f1", "f2", "n"), ["doc", "f1", "f2", "n"], "left_semi")
+    firsts = classes.select(F.col("first").alias("doc"), "f1", "f2", "n")
+    distinct = materialize(filled.select("doc", "f1", "f2", "n", "sketch", "matches").join(firsts, ["doc", "f1", "f2", "n"], "left_semi")
+                           .select("doc", "n", "matches", "sketch"), "distinct")
 
-    postings = distinct.select("doc", "n", F.explode("prefix").alias("gram"))
+    postings = filled.select("doc", "f1", "f2", "n", "prefix").join(firsts, ["doc", "f1", "f2", "n"], "left_semi").select(
+        "doc", "n", F.explode("prefix").alias("gram"))
     holders = Window.partitionBy("gram")
     lists = materialize(postings.withColumn("holders", F.count("*").over(holders)).filter("holders > 1").drop("holders"), "lists")
 
@@ -228,9 +233,11 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     grouped = lists.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     mixed = (grouped.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most"))
              .filter("least != most").select("gram"))
-    between = _pairs_between_groups(grouped.join(mixed, "gram", "left_semi").join(distinct.select("doc", "sketch"), "doc"), percent)
-    between = between.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    enough = _sides(between, distinct, "matches").filter(F.col("shared") >= F.least("a_matches", "b_matches"))
+    folds = F.transform(F.sequence(F.lit(0), F.lit(FOLDED_BITS // 64 - 1)), lambda i: functools.reduce(
+        lambda x, y: x.bitwiseXOR(y), [F.get("sketch", i + k) for k in range(0, SKETCH_BITS // 64, FOLDED_BITS // 64)]))
+    between = _pairs_between_groups(grouped.join(mixed, "gram", "left_semi").join(distinct.select("doc", folds.alias("sketch")), "doc"), percent)
+    between = materialize(between.groupBy("a", "b").agg(F.sum("shared").alias("shared")), "between")
+    enough = _sides(between, distinct, "matches", "n", "sketch").filter((F.col("shared") >= F.least("a_matches", "b_matches")) & _may_link(percent))
     links = links.union(_verified(enough, docs, n, percent)).union(copies.filter("doc != first").select("doc", "first"))
 
     final = components(links, "a", "b").withColumnRenamed("node", "doc")

@@ -12,9 +12,10 @@ order of their text; a null id comes first. Other columns are ignored.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmart.llm import arrow_words
-from gridmart.llm.chunk_encoder import ChunkEncoder
+from gridmart.llm.chunk_encoder import ENCODED_BYTES, ChunkEncoder
 from gridmart.sources import store
 
 BLOCK_SCHEMA = ("part int, block int, first_token long, n_tokens long, width int, doc_ids array<long>, "
@@ -76,8 +77,9 @@ def cut_at_white_space_and_letters(raw: np.ndarray, rows: np.ndarray) -> tuple[n
     return at, ~space[at]
 
 
-def word_encoder(tokenizer_file: str) -> ChunkEncoder:
-    """Encoder for a tokenizer file whose pre-tokens are words, without special tokens added."""
+@functools.lru_cache(maxsize=2)
+def word_encoder(tokenizer_file: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """Encoder for a tokenizer file whose pre-tokens are words, without special tokens added; kept by the worker process."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -131,7 +133,7 @@ def write_packed(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, v
                             ("packed", pa.binary())])
         for batch in batches:
             at = 0
-            for texts in arrow_words.text_slices(batch.column(1)):
+            for texts in arrow_words.text_slices(batch.column(1), ENCODED_BYTES):
                 found, rows = encode(texts)
                 tokens.append(np.insert(found, rows[1:], np.uint32(end_id)))
                 sizes.append(np.diff(rows) + 1)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.llm import arrow_words
-from gridmart.llm.chunk_encoder import ChunkEncoder
+from gridmart.llm.chunk_encoder import ENCODED_BYTES, ChunkEncoder
 
 MARKER = "▁"
 #: Piece types of the model format.
@@ -164,7 +164,7 @@ def encode_column(text: str | Column, model_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = [encoder(model_file)(part) for part in arrow_words.text_slices(texts)]
+        found = [encoder(model_file)(part) for part in arrow_words.text_slices(texts, ENCODED_BYTES)]
         lists = [pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(i.view(np.int32))) for i, rows in found]
         return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
 
