@@ -17,8 +17,8 @@ _NUMBER_BODY = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 # The same number, optionally surrounded by white space (accepted when staging values).
 NUMBER_PATTERN = r"^\s*" + _NUMBER_BODY + r"\s*$"
 # Strict forms used when inferring a column type: no white space allowed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = "^" + _NUMBER_BODY + "$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = "^" + _NUMBER_BODY + r"\z"
 
 
 def null_if_token(c: Column, tokens=NULL_TOKENS) -> Column:

@@ -21,6 +21,7 @@ from gridmart.plans import deliveries as DL
 from gridmart.plans import queries as QS
 from gridmart.plans import warehouse as W
 from gridmart.plans.energy_spec import DEFAULTS as P
+from gridmart.plans.energy_spec import RunParameters
 from gridmart.sources import export, store
 
 
@@ -86,6 +87,11 @@ DASHBOARD = {
 }
 
 
+# Results whose size the calendar, the source list or a fixed rank bounds: each is exported as one file.
+BOUNDED_RESULTS = {"entity_source_trend", "top_renewable_countries", "solar_cohort_retention", "row_census",
+                   "null_fact_keys", "orphan_fact_rows", "source_control_totals"}
+
+
 def store_results(wh: W.EnergyWarehouse, results: dict, layer: str = "analytics") -> dict[str, DataFrame]:
     """Compute and store each result under ``layer``; returns the stored tables."""
     QS.stored_rollup(wh)
@@ -96,27 +102,28 @@ def census(wh: W.EnergyWarehouse) -> DataFrame:
     return Q.row_counts({f"{layer}.{name}": wh.table(layer, name) for layer, name in wh.TABLES})
 
 
-def build_warehouse(spark: SparkSession, raw: DataFrame | None, root: str) -> W.EnergyWarehouse:
-    """Stage (unless already staged under ``root``), audit, publish the star, then store results."""
-    wh = W.EnergyWarehouse(spark, root, P)
+def build_warehouse(spark: SparkSession, raw: DataFrame | None, root: str, params: RunParameters = P) -> W.EnergyWarehouse:
+    """Stage (unless already staged under ``root``), model, audit and store results, then publish all of it at once."""
+    wh = W.EnergyWarehouse(spark, root, params)
     wh.build(raw, check=publish_checks)
     store_results(wh, RESULTS)
+    store.publish(spark, root)
     return wh
 
 
-def build_energy_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
+def build_energy_warehouse(spark: SparkSession, input_dir: str, params: RunParameters = P) -> DataFrame:
     """Bulk panel to stored star, analyses, audits and rollup; returns the row census."""
-    wh = build_warehouse(spark, W.read_panel(spark, input_dir), store.session_dir(spark, "warehouse"))
-    return census(wh)
+    root = store.new_version(store.home(spark, "warehouse", input_dir), W.build_stamp(spark, input_dir, params))
+    return census(build_warehouse(spark, W.read_panel(spark, input_dir), root, params))
 
 
 def build_warehouse_from_csv(spark: SparkSession, input_dir: str) -> DataFrame:
     """CSV deliveries to stored star, analyses and audits; raises when a grain repeats.
 
-    Raw records and the standardized table are landed first; nothing of the star is
-    published unless every check passes.
+    Everything goes to a new version, published only if every check passes; until
+    then readers see the tables of the last good build.
     """
-    root = store.session_dir(spark, "warehouse-csv")
+    root = store.new_version(store.home(spark, "warehouse-csv", input_dir))
     DL.stage_deliveries(spark, DL.read_lines(spark, input_dir), root)
     return census(build_warehouse(spark, None, root))
 
@@ -124,21 +131,21 @@ def build_warehouse_from_csv(spark: SparkSession, input_dir: str) -> DataFrame:
 def replace_stored_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the standardized panel as ``stg.energy_standardized``, replacing any earlier content."""
     std = W.standardize(W.read_panel(spark, input_dir))
-    return store.replace_table(std, store.session_dir(spark, "tables"), "stg", "energy_standardized")
+    return store.replace_table(std, store.home(spark, "tables", input_dir), "stg", "energy_standardized")
 
 
 def export_analysis_csv(spark: SparkSession, input_dir: str) -> DataFrame:
     """Export each analysis and audit as ``analytics_<result>.csv`` and verify the read-back.
 
-    Each export is a folder of headered part files written in parallel, so no
-    result passes whole through one task.
+    Results are computed and stored once; the export is made from, and compared
+    with, the stored rows. Results of bounded size become one file, others a
+    folder of headered part files written in parallel.
     """
     wh = QS.warehouse_for(spark, input_dir, P)
     out_dir = store.new_run_dir(spark, "exports")
     checks = []
-    for name, make in RESULTS.items():
-        result = make(wh)
-        back = export.export_csv(result, f"{out_dir}/analytics_{name}.csv")
+    for name, result in store_results(wh, RESULTS).items():
+        back = export.export_csv(result, f"{out_dir}/analytics_{name}.csv", single_file=name in BOUNDED_RESULTS)
         checks.append(export.compare_bags(name, result, back))
     return export.check_table(spark, checks)
 

@@ -314,11 +314,8 @@ ROLLUP = ("dw", "fact_energy_generation_annual_grouped")
 
 def stored_rollup(wh: W.EnergyWarehouse) -> DataFrame:
     """The stored pre-aggregate by year, country name and source group, built on first use."""
-    if not getattr(wh, "_rollup_built", False):
-        rollup = AN.group_breakdown(wh.star())
-        store.replace_table(rollup, wh.root, *ROLLUP, partition_by=["year"])
-        wh._rollup_built = True
-        wh._frames.pop(ROLLUP, None)
+    if ROLLUP not in wh._frames and not store.has_table(wh.spark, wh.root, *ROLLUP):
+        store.replace_table(AN.group_breakdown(wh.star()), wh.root, *ROLLUP, partition_by=["year"])
     return wh.table(*ROLLUP).select("year", "country_name", "source_group", "electricity_twh")
 
 

@@ -12,10 +12,10 @@ import datetime as dt
 import threading
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmart import __version__
 from gridmart.functions.bands import band, ratio_band
 from gridmart.functions.values import guarded_ratio
 from gridmart.operators.history import scd2_dimension
@@ -49,22 +49,14 @@ STAR_COLUMNS = ("year", "country_name", "iso_code", "population_band", "gdp_per_
 
 # ---------------------------------------------------------------- staging
 
-def read_panel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The delivered bulk panel (all columns text)."""
-    return spread(spark.read.parquet(f"{input_dir.rstrip('/')}/energy_panel.parquet"))
+def panel_path(input_dir: str) -> str:
+    return f"{input_dir.rstrip('/')}/energy_panel.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    Text parsing is CPU-bound; one large undivided file would otherwise be parsed
-    by one task. Inputs that already split into enough tasks are left as they are,
-    so a large input pays no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_panel(spark: SparkSession, input_dir: str, tasks: int | None = None) -> DataFrame:
+    """The delivered bulk panel (all columns text), dealt over ``tasks`` if its files don't split well."""
+    panel = spark.read.parquet(panel_path(input_dir))
+    return panel.repartition(tasks) if tasks else panel
 
 
 def cast_panel(raw: DataFrame) -> DataFrame:
@@ -280,34 +272,21 @@ class EnergyWarehouse:
         self.forget()
 
     def model(self, check=None) -> None:
-        """Build the dimensions and the fact; ``check`` may veto before the star is published.
-
-        ``check(metrics, observations, tables)`` sees the stored metrics and
-        observations and the unpublished star tables, and raises to stop. The
-        country dimension is frozen before the fact reads it, because its keys come
-        from a range placement that is fixed once. The fact is persisted while the
-        checks and the write both read it, so its joins run once; lost blocks are
-        recomputed from lineage.
+        """Store the dimensions and the fact; ``check`` may then veto the build.
+
+        ``check(metrics, observations, tables)`` sees the stored tables and raises
+        to stop. The fact reads the stored country dimension, whose keys come from a
+        range placement that is fixed once.
         """
         metrics = self.metrics()
-        dim_source = source_dimension(self.spark)
-        dim_date = date_dimension(metrics, self.params.as_of)
-        dim_country = country_dimension(metrics).checkpoint(eager=True)
+        dim_source = store.replace_table(source_dimension(self.spark), self.root, "dw", "dim_energy_source")
+        store.replace_table(date_dimension(metrics, self.params.as_of), self.root, "dw", "dim_date")
+        dim_country = store.replace_table(country_dimension(metrics), self.root, "dw", "dim_country")
         fact = load_fact(self.observations(), dim_country, dim_source, self.params.loaded_at)
+        store.replace_table(fact, self.root, "dw", "fact_energy_generation", ["date_key"])
+        self.forget()
         if check is not None:
-            fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if check is not None:
-                check(metrics, self.observations(), {
-                    "dw.dim_date": dim_date, "dw.dim_country": dim_country,
-                    "dw.dim_energy_source": dim_source, "dw.fact_energy_generation": fact,
-                })
-            store.replace_table(dim_country, self.root, "dw", "dim_country")
-            store.replace_table(dim_date, self.root, "dw", "dim_date")
-            store.replace_table(dim_source, self.root, "dw", "dim_energy_source")
-            store.replace_table(fact, self.root, "dw", "fact_energy_generation", ["date_key"])
-        finally:
-            fact.unpersist()
+            check(metrics, self.observations(), {f"dw.{name}": self.table("dw", name) for layer, name in self.TABLES if layer == "dw"})
 
     def build(self, raw: DataFrame | None = None, check=None) -> "EnergyWarehouse":
         """Stage ``raw`` (or reuse the stored staging layer when None), normalize and model."""
@@ -320,21 +299,31 @@ class EnergyWarehouse:
         return self
 
 
-_CACHE: dict[tuple, EnergyWarehouse] = {}
+_OPEN: dict[tuple[str, str], EnergyWarehouse] = {}
 _LOCK = threading.Lock()
 
 
+def build_stamp(spark: SparkSession, input_dir: str, params: spec.RunParameters) -> str:
+    """What a stored build depends on: the panel as it is now, the run's parameters and the library's version."""
+    return store.input_stamp(spark, panel_path(input_dir), params, __version__)
+
+
+def open_warehouse(spark: SparkSession, root: str, params: spec.RunParameters = spec.DEFAULTS) -> EnergyWarehouse:
+    """A published build; this session's file listings of it are kept."""
+    return _OPEN.setdefault((spark.sparkContext.applicationId, root), EnergyWarehouse(spark, root, params))
+
+
 def warehouse_for(spark: SparkSession, input_dir: str, params: spec.RunParameters = spec.DEFAULTS) -> EnergyWarehouse:
-    """The stored warehouse of ``input_dir``'s bulk panel, built once per session and parameters.
+    """The stored warehouse of ``input_dir``'s bulk panel.
 
-    Every analysis of the same input reuses it instead of recomputing the country
-    history. The build lives in a fresh folder below the shared work folder.
+    A build that any session published is reused; only a changed panel, other
+    parameters or another version of the library start a new one.
     """
-    key = (spark.sparkContext.applicationId, input_dir.rstrip("/"), params)
+    folder, stamp = store.home(spark, "warehouse", input_dir), build_stamp(spark, input_dir, params)
     with _LOCK:
-        wh = _CACHE.get(key)
-        if wh is None:
-            wh = EnergyWarehouse(spark, store.new_run_dir(spark, "warehouse"), params)
-            wh.build(read_panel(spark, input_dir))
-            _CACHE[key] = wh
-        return wh
+        root = store.latest_version(spark, folder, stamp)
+        if root is None:
+            root = store.new_version(folder, stamp)
+            EnergyWarehouse(spark, root, params).build(read_panel(spark, input_dir))
+            store.publish(spark, root)
+        return open_warehouse(spark, root, params)

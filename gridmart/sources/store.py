@@ -1,34 +1,30 @@
-"""Stored tables: layer directories of Parquet, full refresh, and the shared work folder."""
+"""Stored tables on shared storage: versioned folders that later sessions find again.
+
+Every write goes to a new version folder. A version counts once it holds a
+``_SUCCESS`` file, which is made last, and readers take the newest such version.
+A stopped or refused write so leaves the earlier tables as they were, and a plan
+may read the table that it replaces. Old versions are kept; remove them by the
+storage's own retention rules.
+"""
 
 from __future__ import annotations
 
-import tempfile
+import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), read from the session.
+    """The folder all executors share: ``spark.checkpoint.dir``, else the warehouse folder.
 
-    Intermediate tables and streaming checkpoints live below it, so they survive
-    the loss of an executor. On a cluster it raises when the session names none;
-    only a local-mode session gets a temporary folder of its own.
+    Where the session has no checkpoint folder yet, one below it is set.
     """
-    sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not found and sc.master.startswith("local"):
-        # A single-machine session has no shared folder to name; its own temporary one serves.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="gridmart-work-"))
-        found = sc.getCheckpointDir()
-    if not found:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return str(found).rstrip("/")
-
-
-def session_dir(spark: SparkSession, purpose: str) -> str:
-    """A folder below the shared work folder that stays the same for the whole session."""
-    return f"{shared_work_dir(spark)}/{purpose}-{spark.sparkContext.applicationId}"
+    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{base}/checkpoints")
+    return base
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
@@ -36,47 +32,75 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def table_path(root: str, layer: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{layer}/{name}"
+def home(spark: SparkSession, purpose: str, input_dir: str) -> str:
+    """The folder of what ``purpose`` stores for ``input_dir``: the same in every session."""
+    return f"{shared_work_dir(spark)}/gridmart/{purpose}-{hashlib.sha256(input_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def _file(spark: SparkSession, path: str):
+    """The path and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def input_stamp(spark: SparkSession, path: str, *settings) -> str:
+    """A short text that changes when the table at ``path`` is replaced or a setting differs."""
+    fs, file = _file(spark, path)
+    status = fs.getFileStatus(file)
+    return hashlib.sha256(repr((status.getModificationTime(), status.getLen(), settings)).encode()).hexdigest()[:12]
+
+
+def new_version(folder: str, stamp: str = "") -> str:
+    """A version folder that doesn't exist yet; later ones sort after earlier ones."""
+    return f"{folder.rstrip('/')}/v{time.time_ns():020d}-{stamp or uuid.uuid4().hex[:12]}"
 
 
-def _reads_path(df: DataFrame, path: str) -> bool:
-    try:
-        files = df.inputFiles()
-    except Exception:
-        return False
-    prefix = path.rstrip("/") + "/"
-    return any(f.split(":", 1)[-1].lstrip("/").startswith(prefix.lstrip("/")) for f in files)
+def latest_version(spark: SparkSession, folder: str, stamp: str | None = None) -> str | None:
+    """The newest complete version, of the given stamp if any, or None."""
+    fs, top = _file(spark, folder)
+    if not fs.exists(top):
+        return None
+    for name in sorted((s.getPath().getName() for s in fs.listStatus(top)), reverse=True):
+        version = f"{folder.rstrip('/')}/{name}"
+        if name.startswith("v") and (stamp is None or name.endswith(f"-{stamp}")) and fs.exists(_file(spark, f"{version}/_SUCCESS")[1]):
+            return version
+    return None
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Mark a version complete: from now on readers take it."""
+    fs, mark = _file(spark, f"{version}/_SUCCESS")
+    fs.create(mark, True).close()
+
+
+def table_path(root: str, layer: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{layer}/{name}"
 
 
 def replace_table(df: DataFrame, root: str, layer: str, name: str,
                   partition_by: list[str] | None = None) -> DataFrame:
-    """Idempotent full refresh of ``layer.name`` under ``root``; returns the table as read back.
-
-    The previous content is replaced entirely. When the plan reads the table it
-    replaces, the rows are first frozen with a reliable checkpoint so the
-    overwrite never deletes its own input.
-    """
-    path = table_path(root, layer, name)
-    if _reads_path(df, path):
-        df = df.checkpoint(eager=True)
+    """Idempotent full refresh of ``layer.name`` under ``root``; returns the table as read back."""
     if partition_by:
         # Cluster rows by partition value so each task writes few files; adaptive
         # execution splits a large partition value over several tasks and merges
         # small ones, with no sampling pass over the input.
         df = df.hint("rebalance", *partition_by)
-    # A full refresh replaces every partition, whatever the session's overwrite mode.
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(new_version(table_path(root, layer, name)))
     return read_table(df.sparkSession, root, layer, name, df.schema)
 
 
+def has_table(spark: SparkSession, root: str, layer: str, name: str) -> bool:
+    return latest_version(spark, table_path(root, layer, name)) is not None
+
+
 def read_table(spark: SparkSession, root: str, layer: str, name: str, schema=None) -> DataFrame:
     """Read a stored table; with ``schema`` the columns come back in that order and type."""
+    path = latest_version(spark, table_path(root, layer, name))
+    if path is None:
+        raise FileNotFoundError(f"no stored table {layer}.{name} under {root}")
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(table_path(root, layer, name))
+    df = reader.parquet(path)
     return df.select(*schema.fieldNames()) if schema is not None else df

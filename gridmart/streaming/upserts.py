@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from gridmart.functions.times import instant_to_ntz, ntz_to_instant
 from gridmart.operators.upsert import key_match, latest_per_key, replace_by_key
 
-# Rows per key bucket; a micro-batch rewrites only the buckets its messages touch.
-ROWS_PER_BUCKET = 1_000_000
+# Key buckets of a new stream; a micro-batch rewrites only the buckets its messages touch.
+BUCKETS = 16
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,15 +68,15 @@ class PanelUpsertStream:
 
     Tables below ``root``: ``winners`` (the current winning revision per key),
     ``merged`` (the current panel, starting as the given panel) and the derived
-    tables. All are partitioned by a hash bucket of the key, the number of buckets
-    sized from the data, so a micro-batch rewrites only the buckets its revisions
-    touch and a bucket stays around ``ROWS_PER_BUCKET`` rows however large the
-    panel grows.
+    tables. All are partitioned by a hash bucket of the key, so a micro-batch
+    rewrites only the buckets its revisions touch. ``buckets`` is fixed when the
+    stream starts: choose it for the size the panel will reach, around a million
+    rows each.
     """
 
     PARTITIONS = ["_bucket"]
 
-    def __init__(self, spark: SparkSession, root: str, rules: UpsertRules, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, rules: UpsertRules, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.rules = rules
@@ -111,9 +111,6 @@ class PanelUpsertStream:
 
     def start_from(self, panel: DataFrame) -> None:
         """Store the starting panel (typed) as the initial merged state."""
-        if self.buckets is None:
-            # Sized from the data: a larger panel is spread over more buckets.
-            self.buckets = max(1, -(-panel.count() // ROWS_PER_BUCKET))
         self.spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.mode("overwrite") \
             .parquet(self._path("settings"))
         empty = self._no_winners()

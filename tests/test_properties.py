@@ -81,21 +81,13 @@ def test_approximate_quantiles_hold_their_rank_bound(spark, small_dir):
             assert any(abs(k - target) <= max(1, 0.01 * n) for k in ranks), (r.year, q, v)
 
 
-def test_csv_export_reads_back_whole(spark, wh, scratch):
-    result = QS.renewable_share_kpi(spark, wh_dir(wh))
+def test_csv_export_reads_back_whole(spark, small_dir, scratch):
+    result = QS.renewable_share_kpi(spark, small_dir)
     back = export.export_csv(result, f"{scratch}/analytics_renewable_share_kpi.csv")
     name, n, same = export.compare_bags("kpi", result, back)
     assert same and n == result.count()
 
 
-def wh_dir(wh):
-    from gridmart.plans import warehouse as W
-    for key, value in W._CACHE.items():
-        if value is wh:
-            return key[1]
-    raise KeyError("warehouse not cached")
-
-
 def test_replace_table_leaves_only_the_new_rows(spark, scratch):
     a = spark.range(10).withColumnRenamed("id", "v")
     b = spark.range(3).withColumnRenamed("id", "v")
