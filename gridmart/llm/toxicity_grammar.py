@@ -38,7 +38,7 @@ CLOSED_CLASSES = {
 REACH = 3
 PREFIX_BYTES = (5, 7)
 #: What makes a feature an insult: a gain over chance, and how much likelier toxic texts hold it.
-CHANCE_GAIN, LEAST_ODDS = 14.0, 12.0
+CHANCE_GAIN, LEAST_ODDS = 14.0, 40.0
 _CLAUSE_END = np.zeros(256, bool)
 _CLAUSE_END[[ord(c) for c in ".!?;\n"]] = True
 
