@@ -17,7 +17,7 @@ from gridmart.llm import arrow_words
 
 
 #: Bytes of text to encode at a time: the chunks kept from earlier slices make larger ones needless.
-ENCODED_BYTES = 1 << 20
+ENCODED_BYTES = 2 << 20
 
 
 class ChunkEncoder:
@@ -27,7 +27,7 @@ class ChunkEncoder:
     ``encode(chunks)`` returns a list of ids for each chunk.
     """
 
-    def __init__(self, cut: Callable, encode: Callable[[list[str]], list[list[int]]], most_kept: int = 200_000):
+    def __init__(self, cut: Callable, encode: Callable[[list[str]], list[list[int]]], most_kept: int = 500_000):
         self.cut, self.encode, self.most_kept = cut, encode, most_kept
         self._forget()
 

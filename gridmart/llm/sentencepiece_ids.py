@@ -96,18 +96,19 @@ class Model:
         out.decoder = decoders.Sequence([decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse(), decoders.Strip(" ", 1, 0)])
         return out
 
-    @property
-    def splits_at_spaces(self) -> bool:
-        """No piece runs on over a space and texts pass unchanged, so words can be encoded apart."""
-        return not (self.character_map or self.squeeze) and self.dummy_prefix and self.escape and not any(MARKER in p.lstrip(MARKER) for p in self.pieces)
+    def joined_bytes(self) -> np.ndarray:
+        """Which pairs of neighbouring bytes some piece holds; beyond ASCII, all.
 
-
-def _cut_before_spaces(raw: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    start = raw == 0x20
-    start[1:] &= raw[:-1] != 0x20
-    start[rows[:-1][rows[:-1] < rows[1:]]] = True
-    at = np.flatnonzero(start)
-    return at, np.ones(len(at), bool)
+        No piece spans a pair that none holds, so texts can be cut there and
+        their parts encoded apart.
+        """
+        held = np.zeros((256, 256), bool)
+        held[128:], held[:, 128:] = True, True
+        for piece, kind in zip(self.pieces, self.types):
+            if kind in (NORMAL, USER_DEFINED, UNUSED):
+                raw = np.frombuffer(piece.replace(MARKER, " ").encode(), np.uint8)
+                held[raw[:-1], raw[1:]] = True
+        return held
 
 
 @functools.lru_cache(maxsize=2)
@@ -116,16 +117,27 @@ def encoder(path: str):
     import sentencepiece
 
     model, reference = Model(path), sentencepiece.SentencePieceProcessor(model_file=path)
-    tokenizer = model.tokenizer(dummy_prefix=not model.splits_at_spaces)
+    held, line_end = model.joined_bytes(), 0x0A
+    unchanged = model.dummy_prefix and model.escape and not (model.character_map or model.squeeze)
+    in_parts = unchanged and not (held[:128, line_end].any() or held[line_end, :128].any())
+    tokenizer = model.tokenizer(dummy_prefix=not in_parts)
+    lead = reference.encode("\n") if in_parts else []
 
-    def both(texts: list[str], prefixed: bool) -> list[list[int]]:
+    def both(texts: list[str]) -> list[list[int]]:
         ours = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        # The library adds a prefix of its own to texts that aren't empty.
-        theirs = reference.encode([t[1:] for t in texts] if prefixed else texts, num_threads=1)
-        return [a if a == b or (prefixed and t == " ") else b for t, a, b in zip(texts, ours, theirs)]
+        # The library puts a space before every text; a line end keeps it apart from a part of a text.
+        theirs = reference.encode(["\n" + t for t in texts] if in_parts else texts, num_threads=1)
+        return [a if a == b[len(lead):] else b[len(lead):] for a, b in zip(ours, theirs)]
+
+    def cut(raw: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        start = np.ones(len(raw), bool)
+        start[1:] = ~held[raw[:-1], raw[1:]]
+        start[rows[:-1][rows[:-1] < rows[1:]]] = True
+        at = np.flatnonzero(start)
+        return at, np.ones(len(at), bool)
 
-    if model.splits_at_spaces:
-        chunks = ChunkEncoder(_cut_before_spaces, lambda new: both(new, True))
+    if in_parts:
+        chunks = ChunkEncoder(cut, both)
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             raw, rows = arrow_words.utf8(texts)
@@ -135,7 +147,7 @@ def encoder(path: str):
             return chunks(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(moved.astype(np.int64)), pa.py_buffer(spaced)))
     else:
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            ids = both(texts.to_pylist(), False)
+            ids = both(texts.to_pylist())
             return np.array([i for x in ids for i in x], np.uint32), np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int64)
 
     return encode
@@ -176,9 +188,13 @@ def decode_column(ids: str | Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.uint32)
-        rows = np.concatenate([[0], np.cumsum([0 if x is None else x for x in lists.value_lengths().to_pylist()])]).astype(np.int64)
-        return pa.array([t.decode("utf-8", "replace") for t in decode(model_file, flat, rows)], pa.string())
+        out = []
+        for at in range(0, len(lists), 200):
+            part = lists.slice(at, 200)
+            flat = part.flatten().to_numpy(zero_copy_only=False).astype(np.uint32)
+            rows = np.concatenate([[0], np.cumsum([x or 0 for x in part.value_lengths().to_pylist()])]).astype(np.int64)
+            out.append(pa.array([t.decode("utf-8", "replace") for t in decode(model_file, flat, rows)], pa.string()))
+        return pa.concat_arrays(out) if out else pa.array([], pa.string())
 
     return texts(ids)
 
