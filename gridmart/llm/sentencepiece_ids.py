@@ -22,11 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.llm import arrow_words
-from gridmart.llm.chunk_encoder import ENCODED_BYTES, ChunkEncoder
+from gridmart.llm.chunk_encoder import ChunkEncoder
 
 MARKER = "▁"
 #: Piece types of the model format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
+#: Bytes of text to encode at a time, which bounds a worker's memory.
+SLICE_BYTES = 1 << 19
 
 
 def _fields(raw: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -176,7 +178,7 @@ def encode_column(text: str | Column, model_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = [encoder(model_file)(part) for part in arrow_words.text_slices(texts, ENCODED_BYTES)]
+        found = [encoder(model_file)(part) for part in arrow_words.text_slices(texts, SLICE_BYTES)]
         lists = [pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(i.view(np.int32))) for i, rows in found]
         return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
 

@@ -37,6 +37,8 @@ CLOSED_CLASSES = {
 #: Words within which a negation, a report or a target bears on an insult.
 REACH = 3
 PREFIX_BYTES = (5, 7)
+#: Bytes of text to score at a time, which bounds a worker's memory.
+SCORED_BYTES = 1 << 20
 #: What makes a feature an insult: a gain over chance, and how much likelier toxic texts hold it.
 CHANCE_GAIN, LEAST_ODDS = 14.0, 40.0
 _CLAUSE_END = np.zeros(256, bool)
@@ -164,7 +166,7 @@ def learn(docs: DataFrame, labels: DataFrame, most_labelled: int = 8_000, least_
         found = {0: [], 1: []}
         for batch in batches:
             toxic, at = batch.column(0).to_numpy(), 0
-            for texts in arrow_words.text_slices(batch.column(1)):
+            for texts in arrow_words.text_slices(batch.column(1), SCORED_BYTES):
                 _, first, features, _ = _letters(texts)
                 for i, (a, z) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
                     found[int(toxic[at + i])].append(np.unique(np.concatenate([f[a:z] for f in features])))
@@ -206,7 +208,7 @@ def evidence_column(text: str | Column, spark: SparkSession, lexicon: Lexicon) -
 
     @F.arrow_udf("double")
     def evidence(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(shared.value.evidence(part) for part in arrow_words.text_slices(texts))]))
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.evidence(part) for part in arrow_words.text_slices(texts, SCORED_BYTES))]))
 
     return evidence(text)
 
