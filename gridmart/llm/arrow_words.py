@@ -102,7 +102,10 @@ class SpanHasher:
 
     def __init__(self, raw: np.ndarray):
         self.sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(_CODES[raw] * _power_table(_BASE, len(raw) + 1)[:len(raw)], out=self.sums[1:])
+        sums = self.sums[1:]  # filled in place: a second array of this size would double a worker's memory
+        np.take(_CODES, raw, out=sums, mode="clip")
+        sums *= _power_table(_BASE, len(raw) + 1)[:len(raw)]
+        np.cumsum(sums, out=sums)
         self.inverse = _power_table(_INVERSE, len(raw) + 1)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

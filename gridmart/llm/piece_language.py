@@ -24,6 +24,8 @@ from gridmart.llm.sentencepiece_ids import BYTE, MARKER, NORMAL, Model, model_pa
 from gridmart.llm.toxicity_grammar import held_out
 
 UNDETERMINED = "und"
+#: Bytes of text to read at a time: words repeat within a slice, while its arrays bound a worker's memory.
+SLICE_BYTES = 2 << 20
 #: Longer runs of letters are read in parts of this many bytes, which keeps products of probabilities above zero.
 MOST_BYTES = 32
 _SLOTS = 1 << 20
@@ -124,12 +126,14 @@ class Lattice:
         a = self.forward(p[:, None], words)[:, :, 0]
         b = np.zeros((self.size + 1, words))
         b[self.size] = 1.0 / a[self.size]
+        used = []
         for (start, end), (some, piece) in sorted(self.arcs.items(), key=lambda x: -x[0][1]):
             share = p[piece] * b[end, some]
             b[start, some] += share
-            share = share * a[start, some]
-            for k in range(weights.shape[1]):
-                counts[:, k] += np.bincount(piece, share * weights[some, k], minlength=len(counts))
+            used.append((piece, some, share * a[start, some]))
+        piece, some, share = (np.concatenate(x) for x in zip(*used))
+        for k in range(weights.shape[1]):
+            counts[:, k] += np.bincount(piece, share * weights[some, k], minlength=len(counts))
 
 
 def learn(docs: DataFrame, model_file: str, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
@@ -149,7 +153,7 @@ def learn(docs: DataFrame, model_file: str, text_col: str = "text", lang_col: st
         counts = np.zeros((pieces.size, len(langs)))
         for batch in batches:
             lang, at = np.array([langs.index(x) for x in batch.column(0).to_pylist()]), 0
-            for texts in arrow_words.text_slices(batch.column(1)):
+            for texts in arrow_words.text_slices(batch.column(1), SLICE_BYTES):
                 table, size, which, first = distinct_words(texts)
                 of = np.repeat(lang[at:at + len(texts)], np.diff(first))
                 weights = np.bincount(which * len(langs) + of, minlength=len(size) * len(langs)).reshape(-1, len(langs)).astype(float)
@@ -175,7 +179,7 @@ def language(text: str | Column, spark: SparkSession, langs: list[str], probabil
     @F.arrow_udf("struct<lang:string,score:double>")
     def identify(texts: pa.Array) -> pa.Array:
         best, score = [], []
-        for part in arrow_words.text_slices(texts) if langs else ():
+        for part in arrow_words.text_slices(texts, SLICE_BYTES) if langs else ():
             table, size, which, first = distinct_words(part)
             logs = np.zeros((len(size), len(langs)))
             for n in np.unique(size):
