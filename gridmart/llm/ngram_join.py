@@ -30,6 +30,8 @@ from gridmart.llm.components import components, materialize
 
 #: Bits of the parity sketch, and of the folded one that prefix lists carry.
 SKETCH_BITS, FOLDED_BITS = 2048, 512
+#: Bytes of text to hash, and to count n-grams of, at a time; both bound a worker's memory.
+HASHED_BYTES, COUNTED_BYTES = 1 << 20, 8 << 20
 _FACTORS = arrow_words.mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -63,8 +65,8 @@ def frequent_ngrams(docs: DataFrame, n: int, least_docs: int, most_kept: int) ->
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in arrow_words.text_slices(batch.column(0), 32 << 20):
-                found = [s[:np.searchsorted(s, np.uint64(1 << 63))] for part in arrow_words.text_slices(texts) for s in ngram_sets(part, n)]
+            for texts in arrow_words.text_slices(batch.column(0), COUNTED_BYTES):
+                found = [s[:np.searchsorted(s, np.uint64(1 << 63))] for part in arrow_words.text_slices(texts, HASHED_BYTES) for s in ngram_sets(part, n)]
                 grams, counts = np.unique(np.concatenate(found), return_counts=True)
                 cuts = np.searchsorted(grams, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(63 - bits))
                 some = np.flatnonzero(cuts[:-1] < cuts[1:])
@@ -100,7 +102,7 @@ def _prefix_table(docs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
         known, counts = frequent.value
         for batch in batches:
             at = 0
-            for texts in arrow_words.text_slices(batch.column(1)):
+            for texts in arrow_words.text_slices(batch.column(1), HASHED_BYTES):
                 rows = []
                 for s in ngram_sets(texts, n):
                     size = len(s)
@@ -148,7 +150,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFr
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in arrow_words.text_slices(batch.column(1)):
+            for texts in arrow_words.text_slices(batch.column(1), HASHED_BYTES):
                 found = [s.view(np.int64) for s in ngram_sets(texts, n)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(found, pa.list_(pa.int64()))], names=["doc", "grams"])
                 at += len(texts)
