@@ -1,10 +1,9 @@
 """Structured Streaming jobs over the revision feed.
 
 Both jobs keep their progress in a checkpoint below their root, so a restarted
-job resumes without losing or re-applying messages, and write their state as
-Parquet tables partitioned so that each micro-batch rewrites only the partitions
-it touches (dynamic partition overwrite). Micro-batch writes are idempotent: a
-replayed batch recomputes the same partitions from the same inputs.
+job resumes without losing or re-applying messages. Each micro-batch writes to
+folders of its own and reads only what earlier batches wrote. A stop at any point
+so leaves all earlier state whole, and a replayed batch gives the same result.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gridmart.functions.times import instant_to_ntz, ntz_to_instant
 from gridmart.operators.upsert import key_match, latest_per_key, replace_by_key
@@ -32,16 +32,6 @@ def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(pattern)
 
 
-def _write_partitions(df: DataFrame, path: str, partition_by: list[str], mode: str = "dynamic") -> None:
-    """Write ``df`` partitioned; in dynamic mode only the partitions present in ``df`` are replaced.
-
-    Rows are first clustered by partition (a large partition split over tasks by
-    adaptive execution), so each partition is written as few files.
-    """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", mode)
-     .partitionBy(*partition_by).parquet(path))
-
-
 @dataclass(frozen=True)
 class UpsertRules:
     """What an upsert stream needs to know about its records.
@@ -68,13 +58,18 @@ class PanelUpsertStream:
 
     Tables below ``root``: ``winners`` (the current winning revision per key),
     ``merged`` (the current panel, starting as the given panel) and the derived
-    tables. All are partitioned by a hash bucket of the key, so a micro-batch
-    rewrites only the buckets its revisions touch. ``buckets`` is fixed when the
+    tables. All are split by a hash bucket of the key. A micro-batch writes a new
+    version of the buckets its revisions touch, then lists them in ``versions``,
+    which makes them current in all tables at once. ``buckets`` is fixed when the
     stream starts: choose it for the size the panel will reach, around a million
     rows each.
+
+    Replaced versions stay in storage. A folder ``_batch=N/_bucket=K`` may be
+    removed once ``versions`` lists bucket K for a later batch that has ended.
     """
 
-    PARTITIONS = ["_bucket"]
+    #: The batch number of the starting state.
+    START = -1
 
     def __init__(self, spark: SparkSession, root: str, rules: UpsertRules, buckets: int = BUCKETS):
         self.spark = spark
@@ -92,17 +87,29 @@ class PanelUpsertStream:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _read(self, name: str, schema=None) -> DataFrame:
-        """A state table; its schema is taken from storage when this object did not write it."""
-        if schema is None:
-            schema = self.spark.read.parquet(self._path(name)).schema
-        return self.spark.read.schema(schema).parquet(self._path(name))
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Store one batch's version of the buckets in ``df``, each as few files; only this batch's folder is replaced."""
+        (df.hint("rebalance", "_bucket").write.mode("overwrite").partitionBy("_bucket")
+         .parquet(f"{self._path(name)}/_batch={batch_id}"))
+
+    def _publish(self, buckets: DataFrame, batch_id: int) -> None:
+        buckets.select("_bucket").write.mode("overwrite").parquet(f"{self._path('versions')}/_batch={batch_id}")
+
+    def _read(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
+        """Every bucket of a state table in its current version, or in that before a batch."""
+        versions = self.spark.read.schema("_bucket int, _batch bigint").parquet(self._path("versions"))
+        if before is not None:
+            versions = versions.where(F.col("_batch") < before)
+        # One row for each bucket, so broadcasting them is safe.
+        current = F.broadcast(versions.groupBy("_bucket").agg(F.max("_batch").alias("_batch")))
+        table = self.spark.read.schema(StructType([*schema.fields, StructField("_batch", LongType())])).parquet(self._path(name))
+        return table.join(current, ["_bucket", "_batch"], "left_semi").select(*schema.names)
 
     def open(self) -> "PanelUpsertStream":
         """Reattach to state stored under ``root`` by an earlier run (after a stop or restart)."""
         self.buckets = self.spark.read.parquet(self._path("settings")).first()["buckets"]
         self._winner_schema = self._no_winners().schema
-        self._merged_schema = self._read("merged").schema
+        self._merged_schema = self.spark.read.parquet(self._path("merged")).drop("_batch").schema
         return self
 
     def _no_winners(self) -> DataFrame:
@@ -115,39 +122,19 @@ class PanelUpsertStream:
             .parquet(self._path("settings"))
         empty = self._no_winners()
         merged = replace_by_key(panel, empty, self.rules.keys, self.rules.columns).withColumn("_bucket", self._bucket())
-        _write_partitions(merged, self._path("merged"), self.PARTITIONS, "static")
-        _write_partitions(empty, self._path("winners"), self.PARTITIONS, "static")
+        self._write(merged, "merged", self.START)
+        self._write(empty, "winners", self.START)
+        self._publish(self.spark.range(self.buckets).select(F.col("id").cast("int").alias("_bucket")), self.START)
         self.open()
         merged = self._read("merged", self._merged_schema)
         for name, build in self.rules.derived:
-            _write_partitions(self._marked(build(merged), False), self._path(name), self.PARTITIONS, "static")
-
-    @staticmethod
-    def _marked(rows: DataFrame, marker: bool) -> DataFrame:
-        return rows.withColumn("_marker", F.lit(marker))
-
-    def _refresh_derived(self, merged: DataFrame, touched: DataFrame) -> None:
-        """Rebuild the derived tables' touched partitions.
-
-        Every touched partition gets one marker row besides its derived rows, so the
-        dynamic overwrite also replaces a partition whose derived rows all vanished;
-        readers drop the marker rows.
-        """
-        for name, build in self.rules.derived:
-            rows = self._marked(build(merged), False)
-            markers = touched.select(*[
-                F.col(f.name) if f.name in self.PARTITIONS else F.lit(None).cast(f.dataType).alias(f.name)
-                for f in rows.schema.fields if f.name != "_marker"
-            ]).withColumn("_marker", F.lit(True))
-            _write_partitions(rows.unionByName(markers), self._path(name), self.PARTITIONS)
+            self._write(build(merged), name, self.START)
 
     def derived(self, name: str) -> DataFrame:
-        """A derived table as currently maintained (marker rows removed)."""
+        """A derived table as currently maintained."""
         build = dict(self.rules.derived)[name]
         merged = self._read("merged", self._merged_schema)
-        schema = self._marked(build(merged.limit(0)), False).schema
-        table = self._read(name, schema)
-        return table.where(~F.col("_marker")).drop("_marker", "_bucket")
+        return self._read(name, build(merged).schema).drop("_bucket")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of messages into the winners and merged tables.
@@ -155,21 +142,23 @@ class PanelUpsertStream:
         For the keys in the batch, the new winner is the later of the stored winner
         and the batch's own; in the touched buckets of the merged table, every row
         of those keys (a starting row or an earlier winner) gives way to it.
-        Replaying a batch recomputes the same buckets.
+        Replaying a batch recomputes the same buckets from the same earlier versions.
         """
         r = self.rules
         fresh = self._winners_of(r.prepare(batch).withColumn("_bucket", self._bucket())).checkpoint(eager=True)
         # Touched buckets: at most the bucket count, so broadcasting them is safe.
-        touched = F.broadcast(fresh.select(*self.PARTITIONS).distinct())
-        old = self._read("winners", self._winner_schema).join(touched, self.PARTITIONS, "left_semi")
+        touched = F.broadcast(fresh.select("_bucket").distinct())
+        old = self._read("winners", self._winner_schema, batch_id).join(touched, "_bucket", "left_semi")
         winners = self._winners_of(old.select(*fresh.columns).unionByName(fresh)).checkpoint(eager=True)
         changed = winners.join(fresh.select(*r.keys), key_match(winners, fresh, r.keys), "left_semi")
-        current = self._read("merged", self._merged_schema).join(touched, self.PARTITIONS, "left_semi")
+        current = self._read("merged", self._merged_schema, batch_id).join(touched, "_bucket", "left_semi")
         merged = replace_by_key(current.drop("_bucket"), changed.drop("_bucket"), r.keys, r.columns) \
             .withColumn("_bucket", self._bucket()).checkpoint(eager=True)
-        _write_partitions(winners, self._path("winners"), self.PARTITIONS)
-        _write_partitions(merged, self._path("merged"), self.PARTITIONS)
-        self._refresh_derived(merged, touched)
+        self._write(winners, "winners", batch_id)
+        self._write(merged, "merged", batch_id)
+        for name, build in self.rules.derived:
+            self._write(build(merged), name, batch_id)
+        self._publish(touched, batch_id)
 
     def run(self, source: DataFrame, trigger_once: bool = True, timeout: float | None = None) -> None:
         """Process every available message, then stop; progress is kept in the checkpoint."""
@@ -189,9 +178,9 @@ class HourlyRevisionCounts:
 
     Event time is the publication time; lateness up to ``lateness`` is accepted, so
     messages arriving weeks late still count. A redelivered message is dropped by
-    deduplication within the watermark. The aggregation runs in update mode and each
-    micro-batch upserts the changed (hour, entity-year) counts into a table
-    partitioned by month, rewriting only the months it touched.
+    deduplication within the watermark. The aggregation runs in update mode: each
+    micro-batch stores the changed (hour, entity-year) counts, and the latest count
+    of each holds.
     """
 
     KEY = ["window_start", "country", "iso_code", "year"]
@@ -201,7 +190,7 @@ class HourlyRevisionCounts:
         self.root = root.rstrip("/")
         self.lateness = lateness
         self.schema = ("window_start timestamp_ntz, country string, iso_code string, year string, n bigint, "
-                       "window_month date")
+                       "_batch bigint")
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -216,33 +205,19 @@ class HourlyRevisionCounts:
             .select(instant_to_ntz(F.col("_w.start")).alias("window_start"), "country", "iso_code", "year", "n")
         )
 
-    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("window_month", F.to_date(F.date_trunc("month", "window_start"))) \
-            .checkpoint(eager=True)
-        touched = F.broadcast(changed.select("window_month").distinct())
-        old = (self.spark.read.schema(self.schema).parquet(self._path("counts"))
-               .join(touched, "window_month", "left_semi"))
-        kept = old.join(changed, key_match(old, changed, self.KEY), "left_anti")
-        rows = kept.unionByName(changed.select(*kept.columns)).checkpoint(eager=True)
-        _write_partitions(rows, self._path("counts"), ["window_month"])
-
-    def _exists(self) -> bool:
-        try:
-            self.spark.read.schema(self.schema).parquet(self._path("counts"))
-            return True
-        except Exception:
-            return False
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self._path('counts')}/_batch={batch_id}")
 
     def run(self, source: DataFrame, timeout: float | None = None) -> None:
         """Count every available message, then stop; a later run resumes from the checkpoint."""
-        if not self._exists():
-            self.spark.createDataFrame([], self.schema).write.mode("overwrite") \
-                .partitionBy("window_month").parquet(self._path("counts"))
-        query = (self.aggregate(source).writeStream.outputMode("update").foreachBatch(self._upsert)
+        none = self.spark.createDataFrame([], self.schema).drop("_batch")
+        self._store(none, -1)  # so that there is a table to read before any message
+        query = (self.aggregate(source).writeStream.outputMode("update").foreachBatch(self._store)
                  .option("checkpointLocation", self._path("checkpoint")).trigger(availableNow=True).start())
         query.awaitTermination(timeout)
 
     def result(self) -> DataFrame:
-        counts = self.spark.read.schema(self.schema).parquet(self._path("counts"))
+        counts = (self.spark.read.schema(self.schema).parquet(self._path("counts"))
+                  .groupBy(*self.KEY).agg(F.max_by("n", "_batch").alias("n")))
         return counts.groupBy("window_start").agg(
             F.sum("n").cast("bigint").alias("messages"), F.count(F.lit(1)).cast("bigint").alias("entity_years"))
