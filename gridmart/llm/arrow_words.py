@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: One less than a power of two, which keeps the tables of powers below from doubling once more.
-SLICE_BYTES = (4 << 20) - 1
+#: Bytes of text to work on at a time; the arrays made of them take some twenty times as much.
+SLICE_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -40,18 +40,18 @@ def _letter_codes() -> np.ndarray:
     return codes
 
 
-_CODES = _letter_codes()
-_powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base ** i`` modulo 2**64 for every i below n."""
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
 
 
-def _power_table(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below n at least; grown once and kept."""
-    table = _powers[base]
-    while len(table) < n:
-        step = np.uint64(pow(base, len(table), 1 << 64))
-        table = np.concatenate([table, table * step])
-    _powers[base] = table
-    return table
+_CODES = _letter_codes()
+#: Powers are put together from those within a step and those of whole steps, so that no table grows with a text.
+_STEP_BITS = 14
+_STEP = 1 << _STEP_BITS
+_UP, _DOWN = _powers(_BASE, _STEP), _powers(_INVERSE, _STEP)
 
 
 def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -104,12 +104,17 @@ class SpanHasher:
         self.sums = np.zeros(len(raw) + 1, np.uint64)
         sums = self.sums[1:]  # filled in place: a second array of this size would double a worker's memory
         np.take(_CODES, raw, out=sums, mode="clip")
-        sums *= _power_table(_BASE, len(raw) + 1)[:len(raw)]
+        steps = len(raw) // _STEP + 1
+        for k, power in enumerate(_powers(pow(_BASE, _STEP, 1 << 64), steps)):
+            part = sums[k * _STEP:(k + 1) * _STEP]
+            part *= _UP[:len(part)]
+            part *= power
         np.cumsum(sums, out=sums)
-        self.inverse = _power_table(_INVERSE, len(raw) + 1)
+        self.steps_down = _powers(pow(_INVERSE, _STEP, 1 << 64), steps)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
+        down = _DOWN[starts & (_STEP - 1)] * self.steps_down[starts >> _STEP_BITS]
+        return mix((self.sums[ends] - self.sums[starts]) * down + (ends - starts).astype(np.uint64))
 
 
 def hash_words(words: list[str]) -> np.ndarray:

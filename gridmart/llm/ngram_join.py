@@ -60,8 +60,8 @@ def frequent_ngrams(docs: DataFrame, n: int, least_docs: int, most_kept: int) ->
     """
     spark = docs.sparkSession
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # Text of b bytes has up to about b / 10 counted n-grams of 8 bytes: 64 MB of text make about 50 MB.
-    bits = max(4, int(text_bytes / (64 << 20)).bit_length() + 1)
+    # Text of b bytes has up to about b / 10 counted n-grams of 8 bytes: 32 MB of text make about 25 MB.
+    bits = max(4, int(text_bytes / (32 << 20)).bit_length() + 1)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
