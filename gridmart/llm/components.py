@@ -11,7 +11,8 @@ from gridmart.sources import store
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to shared storage and read it back, which cuts its lineage and gives it a known size."""
     path = store.new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    # A row may hold megabytes, and by default a hundred rows are gathered before the first check of a page's size.
+    df.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
