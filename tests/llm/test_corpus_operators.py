@@ -167,6 +167,22 @@ def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     assert permutation_index.nearest(empty(vectors), vectors).count() == 0
 
 
+def test_many_equal_vectors_hide_no_neighbours(spark):
+    x = np.random.default_rng(5).normal(size=(1500, 16))
+    x[np.arange(1500) % 5 < 3] = x[0]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>").repartition(3)
+    found = {}
+    for r in permutation_index.nearest(vectors, vectors.filter("vec_id % 7 = 0"), k=10).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    hits = []
+    for q in range(0, 1500, 7):
+        score = np.round(x @ x[q], 9)
+        score[q] = -np.inf
+        hits.append(len(set(found[q]) & set(np.lexsort((np.arange(1500), -score))[:10].tolist())))
+    assert {len(v) for v in found.values()} == {10} and np.mean(hits) >= 9 and min(hits) >= 5
+    assert found[0] == [1, 2, 5, 6, 7, 10, 11, 12, 15, 16] and found[7] == [0, 1, 2, 5, 6, 10, 11, 12, 15, 16]
+
+
 def test_grammar_weighs_targets_negation_and_reports():
     # Invented sentences; "moron" stands for any learned insult.
     lexicon = toxicity_grammar.Lexicon(arrow_words.hash_words(["moron"]), np.array([4.0]))
