@@ -26,8 +26,10 @@ from gridmart.llm.toxicity_grammar import held_out
 UNDETERMINED = "und"
 #: Bytes of text to read at a time: words repeat within a slice, while its arrays bound a worker's memory.
 SLICE_BYTES = 2 << 20
-#: Longer runs of letters are read in parts of this many bytes, which keeps products of probabilities above zero.
+#: Longer runs of letters are read in parts of this many bytes, which bounds the size of a lattice.
 MOST_BYTES = 32
+#: Below this, a sum of products may have lost some to rounding towards zero, and is worked out in logarithms.
+LEAST_PRODUCT = 1e-280
 _SLOTS = 1 << 20
 
 
@@ -120,6 +122,22 @@ class Lattice:
             a[end, some] += a[start, some] * p[piece]
         return a
 
+    def log_probability(self, p: np.ndarray, words: int) -> np.ndarray:
+        """The log of each word's probability, per column of ``p``."""
+        whole = self.forward(p, words)[-1]
+        tiny = whole.min(1) < LEAST_PRODUCT
+        logs = np.log(np.maximum(whole, LEAST_PRODUCT))
+        if tiny.any():
+            place = np.cumsum(tiny) - 1
+            a = np.full((self.size + 1, np.count_nonzero(tiny), p.shape[1]), -np.inf)
+            a[0] = 0.0
+            for (start, end), (some, piece) in self.arcs.items():
+                low = tiny[some]
+                at = place[some[low]]
+                a[end, at] = np.logaddexp(a[end, at], a[start, at] + np.log(p[piece[low]]))
+            logs[tiny] = a[-1]
+        return logs
+
     def expected(self, p: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> None:
         """Add to ``counts`` (piece, language) how often each piece is expected in words of these weights."""
         words = len(weights)
@@ -184,9 +202,11 @@ def language(text: str | Column, spark: SparkSession, langs: list[str], probabil
             logs = np.zeros((len(size), len(langs)))
             for n in np.unique(size):
                 own = np.flatnonzero(size == n)
-                logs[own] = np.log(Lattice(pieces_of(model_file), table[own], int(n)).forward(shared.value, len(own))[-1])
-            total = np.concatenate([np.zeros((1, len(langs))), np.cumsum(logs[which], 0)])
-            total = total[first[1:]] - total[first[:-1]]
+                logs[own] = Lattice(pieces_of(model_file), table[own], int(n)).log_probability(shared.value, len(own))
+            total = np.zeros((len(part), len(langs)))
+            some = np.flatnonzero(np.diff(first))
+            if len(some):
+                total[some] = np.add.reduceat(logs[which], first[some], 0)
             total = np.exp(total - total.max(1, keepdims=True))
             best.append(total.argmax(1))
             score.append(total.max(1) / total.sum(1))

@@ -213,6 +213,27 @@ def test_language_of_held_out_texts(spark, data_root):
     assert {r.f.lang for r in found if r.text in (None, "", " ", "123 ...")} == {"und"} and all(0 <= r.f.score <= 1 for r in found)
 
 
+@needs_tokenizers
+def test_unseen_scripts_leave_other_texts_their_language(spark, monkeypatch):
+    # Invented texts; `large` stands for what a large corpus teaches, where unseen pieces are very improbable.
+    model = sentencepiece_ids.model_path()
+    taught = [("the river and the green stone house " * 40, "en"), ("der Fluss und das kleine grüne Haus " * 40, "de")]
+    langs, learned = piece_language.learn(spark.createDataFrame(taught, "text string, lang string"), model)
+    large = np.where(learned > 1e-3, learned, learned * 1e-9)
+    texts = ["the green house", "ሀለሐመሠረሰሸቀበ", "", "the river", "αβγδεζηθικλμνξοπρστυφ" * 3, "das kleine Haus", "ሀለሐመሠረሰሸቀበ the river and the green stone house"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for p in (learned, large):
+        found = [r.f for r in docs.select("doc_id", piece_language.language("text", spark, langs, p, model).alias("f")).orderBy("doc_id").collect()]
+        assert all(0 <= f.score <= 1 for f in found)
+        assert [found[i].lang for i in (0, 2, 3, 5)] == ["en", "und", "en", "de"] and min(found[i].score for i in (0, 3, 5)) > 0.9
+    pieces = piece_language.pieces_of(model)
+    table, size, _, _ = piece_language.distinct_words(next(arrow_words.text_slices(pa.array(["river", "stone", "fluss"]))))
+    lattice = piece_language.Lattice(pieces, table, int(size[0]))
+    plain = lattice.log_probability(learned, 3)
+    monkeypatch.setattr(piece_language, "LEAST_PRODUCT", 2.0)
+    assert np.allclose(lattice.log_probability(learned, 3), plain, rtol=1e-12)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "http://www.Example.org:80/a/#x", "2024-01-01 00:00:00", False, {"ETag": '"1"', "Content-Type": "text/html"}),
             (2, "https://example.org/a?utm_source=q", "2024-03-01 00:00:00", False, {"ETag": '"2"', "Age": "5", "Content-Type": "text/html"}),
