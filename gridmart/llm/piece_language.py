@@ -12,6 +12,7 @@ A null text and one without letters are undetermined (``und``, score 0).
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,20 +31,22 @@ SLICE_BYTES = 2 << 20
 MOST_BYTES = 32
 #: Below this, a sum of products may have lost some to rounding towards zero, and is worked out in logarithms.
 LEAST_PRODUCT = 1e-280
+#: Pieces that words can hold: other ASCII signs than letters end a word.
+IN_WORDS = re.compile(rb" ?[a-z\x80-\xff]*")
 _SLOTS = 1 << 20
 
 
 class Pieces:
     """The vocabulary's pieces by hash: lower-cased, with the word-start marker as a leading space."""
 
-    def __init__(self, path: str, longest: int = 10):
+    def __init__(self, path: str):
         model = Model(path)
-        self.longest = longest
         texts = [p.replace(MARKER, " ").lower().encode() for p in model.pieces]
         first = {}
         for i, (t, kind) in enumerate(zip(texts, model.types)):
-            if kind == NORMAL and len(t) <= longest and b" " not in t[1:]:
+            if kind == NORMAL and IN_WORDS.fullmatch(t):
                 first.setdefault(t, i)
+        self.longest = max(map(len, first), default=1)
         self.bytes = np.zeros(256, np.int64)
         for i, kind in enumerate(model.types):
             if kind == BYTE:

@@ -234,6 +234,13 @@ def test_unseen_scripts_leave_other_texts_their_language(spark, monkeypatch):
     assert np.allclose(lattice.log_probability(learned, 3), plain, rtol=1e-12)
 
 
+@needs_tokenizers
+def test_long_pieces_cover_words_too():
+    pieces = piece_language.pieces_of(sentencepiece_ids.model_path())
+    table, size, _, _ = piece_language.distinct_words(next(arrow_words.text_slices(pa.array(["government"]))))
+    assert (0, len(" government")) in piece_language.Lattice(pieces, table, int(size[0])).arcs
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "http://www.Example.org:80/a/#x", "2024-01-01 00:00:00", False, {"ETag": '"1"', "Content-Type": "text/html"}),
             (2, "https://example.org/a?utm_source=q", "2024-03-01 00:00:00", False, {"ETag": '"2"', "Age": "5", "Content-Type": "text/html"}),
