@@ -94,7 +94,8 @@ class Lexicon:
     def __init__(self, features: np.ndarray, weights: np.ndarray, slope: float = 1.0, base: float = -3.0):
         order = np.argsort(features)
         self.features, self.weights, self.slope, self.base = features[order], weights[order], slope, base
-        words = [(w, k) for k, v in CLOSED_CLASSES.items() for w in v.split() if "'" not in w]
+        # Texts are cut at a straight apostrophe, which leaves "isn" of "isn't", but not at a curved one.
+        words = [(form, k) for k, v in CLOSED_CLASSES.items() for w in v.split() for form in {w.split("'")[0], w.replace("'", "\u2019")}]
         hashes = arrow_words.hash_words([w for w, _ in words])
         order = np.argsort(hashes)
         self.closed, self.classes = hashes[order], np.array([k for _, k in words])[order]

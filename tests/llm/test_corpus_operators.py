@@ -191,6 +191,14 @@ def test_grammar_weighs_targets_negation_and_reports():
     assert denied < reported < plain < aimed and far == plain and none == 0
 
 
+def test_contractions_deny_an_insult():
+    # Invented sentences; "moron" stands for any learned insult.
+    lexicon = toxicity_grammar.Lexicon(arrow_words.hash_words(["moron"]), np.array([4.0]))
+    plain, denied, *others = lexicon.evidence(next(arrow_words.text_slices(pa.array(
+        ["he is a moron", "he is not a moron", "he isn't a moron", "they aren't a moron", "he isn\u2019t a moron"]))))
+    assert denied < plain and np.allclose(others, denied)
+
+
 def test_toxicity_and_language_on_held_out_texts(spark, data_root):
     folder = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
