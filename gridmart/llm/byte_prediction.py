@@ -30,11 +30,14 @@ from pyspark.sql import functions as F
 from gridmart.llm import arrow_words
 from gridmart.llm.components import materialize
 from gridmart.llm.sorted_tables import HashedTable, Tally, locate
+from gridmart.llm.worker_memory import lean
 
 #: Bytes of the longest context, 6 at most: a context and its next byte form one key.
 CONTEXT_BYTES = 6
 #: Predictions and words in the broadcast table at most, 16 bytes each.
 MOST_SHARED = 1 << 21
+#: Bytes of text to code at a time; their keys and counts take some sixty times as much.
+SLICE_BYTES = 1 << 20
 #: A byte that UTF-8 never uses stands before and after every text.
 _EDGE = 0xFF
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -66,10 +69,9 @@ def coded_text(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.
     line = np.full(len(letter), _EDGE, np.uint8)
     line[spaces] = 0x20
     line[letter] = _LOWER[raw[~arrow_words.WHITE_SPACE[raw]]]
-    line = line.astype(np.uint64)
-    keys = line[order:].copy()
+    keys = line[order:].astype(np.uint64)
     for k in range(1, order + 1):
-        keys |= line[order - k:len(line) - k] << np.uint64(8 * (order + 1 - k))
+        keys |= line[order - k:len(line) - k].astype(np.uint64) << np.uint64(8 * (order + 1 - k))
     words = np.full(len(starts) + len(texts), _WORD)
     words[np.arange(len(starts)) + row] = arrow_words.SpanHasher(raw)(starts, ends) | _WORD
     return keys[coded[order:]], length, words, np.diff(first) + 1
@@ -88,7 +90,7 @@ def _count(docs: DataFrame, order: int) -> DataFrame:
         tallies = {False: Tally(2), True: Tally(2)}
         for batch in batches:
             learns, at = batch.column(0).to_numpy(zero_copy_only=False), 0
-            for texts in arrow_words.text_slices(batch.column(1)):
+            for texts in arrow_words.text_slices(batch.column(1), SLICE_BYTES):
                 keys, length, words, n_words = coded_text(texts, order)
                 mine = learns[at:at + len(texts)]
                 for is_word, found, each in ((False, keys, length), (True, words, n_words)):
@@ -107,7 +109,7 @@ def _count(docs: DataFrame, order: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([is_word]), pa.array([b], pa.int32()), pa.array([keys[own].tobytes()]), pa.array([counts[own].tobytes()])],
                                                  names=["is_word", "bucket", "keys", "counts"])
 
-    return docs.mapInArrow(count, _COUNTS).repartition(n, "bucket")
+    return docs.mapInArrow(lean(count), _COUNTS).repartition(n, "bucket")
 
 
 def _arrays(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +134,7 @@ def _merge(counted: DataFrame, order: int) -> DataFrame:
                                                   pa.array([len(learned)]), pa.array([low.astype(np.uint32).tobytes()])],
                                                  names=["is_word", "keys", "counts", "trained", "distinct_trained", "low"])
 
-    return counted.mapInArrow(merge, _MERGED)
+    return counted.mapInArrow(lean(merge), _MERGED)
 
 
 def _shorter(pairs: np.ndarray) -> np.ndarray:
@@ -200,7 +202,7 @@ def _predict(merged: DataFrame, order: int, triples: np.ndarray, n_trained: int,
                 yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in (keys, np.ascontiguousarray(counts[:, 1]), logs, known.astype(np.int8))] + [pa.array([levels])],
                                                  names=["keys", "used", "logs", "known", "levels"])
 
-    return merged.select("is_word", "keys", "counts").mapInArrow(predict, _VALUES)
+    return merged.select("is_word", "keys", "counts").mapInArrow(lean(predict), _VALUES)
 
 
 def _select(values: DataFrame, least: int, shared: bool) -> DataFrame:
@@ -213,7 +215,7 @@ def _select(values: DataFrame, least: int, shared: bool) -> DataFrame:
                 some = (used >= least) == shared
                 yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (keys, logs, known)], names=["key", "log", "known"])
 
-    return values.select("keys", "used", "logs", "known").mapInArrow(select, "key long, log double, known tinyint")
+    return values.select("keys", "used", "logs", "known").mapInArrow(lean(select), "key long, log double, known tinyint")
 
 
 def score_texts(docs: DataFrame, learns: Column, order: int = CONTEXT_BYTES, most_shared: int = MOST_SHARED, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -240,7 +242,7 @@ def score_texts(docs: DataFrame, learns: Column, order: int = CONTEXT_BYTES, mos
         table = HashedTable(keys.view(np.uint64), logs, known)
         for batch in batches:
             at = 0
-            for texts in arrow_words.text_slices(batch.column(1)):
+            for texts in arrow_words.text_slices(batch.column(1), SLICE_BYTES):
                 coded = coded_text(texts, order)
                 out, rare = [], []
                 for keys, each in (coded[:2], coded[2:]):
@@ -255,7 +257,7 @@ def score_texts(docs: DataFrame, learns: Column, order: int = CONTEXT_BYTES, mos
                                                  names=["learns", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
                 at += len(texts)
 
-    parts = rows.mapInArrow(score, "learns boolean, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
+    parts = rows.mapInArrow(lean(score), "learns boolean, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
     parts = materialize(parts.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     shared.destroy()
     is_word = F.col("key") < 0

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from gridmart.llm import arrow_words
 from gridmart.llm.components import materialize
+from gridmart.llm.worker_memory import lean
 
 #: White space and marks that end words, and those of them that also end phrases.
 _MARKS = [(ord(c), ord(c)) for c in ".,;:!?"]
@@ -86,7 +87,7 @@ def wanted_filter(wanted: DataFrame) -> Wanted:
             at = np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int32)), pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], names=["slot", "bits"])
 
-    rows = wanted.select("lang", "words", "kind").mapInArrow(fill, "slot int, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    rows = wanted.select("lang", "words", "kind").mapInArrow(lean(fill), "slot int, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     table[rows.column("slot").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
     return Wanted(table)
@@ -115,7 +116,7 @@ def code_words(docs: DataFrame, lang_col: str = "lang", text_col: str = "text")
                 at += len(texts)
 
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(code, "lang string, n long, words binary, line binary")
+    return rows.mapInArrow(lean(code), "lang string, n long, words binary, line binary")
 
 
 class _Phrases:
@@ -211,8 +212,8 @@ def count_wanted(coded: DataFrame, wanted: Wanted, least: int, longest: int) ->
             part = ((before[own] != 0) | (after[own] != 0)) & (size < longest)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(lists), pa.string()), lists, pa.array(n[own]), pa.array(part)], names=["lang", "words", "n", "part"])
 
-    blocks = coded.select("lang", "words", "line").mapInArrow(count, "lang string, size int, bucket int, keys binary, words binary, n binary, before binary, after binary")
-    rows = materialize(blocks.repartition(parts, "bucket").mapInArrow(add_up, "lang string, words array<long>, n long, part boolean"), "phrases")
+    blocks = coded.select("lang", "words", "line").mapInArrow(lean(count), "lang string, size int, bucket int, keys binary, words binary, n binary, before binary, after binary")
+    rows = materialize(blocks.repartition(parts, "bucket").mapInArrow(lean(add_up), "lang string, words array<long>, n long, part boolean"), "phrases")
     shared.destroy()
     return rows
 
@@ -301,7 +302,7 @@ def spell_words(docs: DataFrame, words: DataFrame, text_col: str = "text") -> Da
                 spelled = [raw[starts[i]:ends[i]].tobytes().translate(_LOWER).decode() for i in first[new]]
                 yield pa.RecordBatch.from_arrays([pa.array(distinct[new].view(np.int64)), pa.array(spelled, pa.string())], names=["word", "spelled"])
 
-    found = docs.select(F.col(text_col).cast("string")).mapInArrow(spell, "word long, spelled string")
+    found = docs.select(F.col(text_col).cast("string")).mapInArrow(lean(spell), "word long, spelled string")
     return found.groupBy("word").agg(F.min("spelled").alias("spelled")).join(words, "word", "left_semi")
 
 

@@ -20,7 +20,7 @@ def locate(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class Tally:
     """Sums of several counts for each key; parts are merged whenever they exceed ``most`` rows."""
 
-    def __init__(self, columns: int, most: int = 1 << 20):
+    def __init__(self, columns: int, most: int = 1 << 19):
         self.columns, self.most = columns, most
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
         self.rows = 0
