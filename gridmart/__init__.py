@@ -6,4 +6,4 @@ the electricity preset, queries and jobs, and ``gridmart.streaming`` the
 Structured Streaming jobs.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

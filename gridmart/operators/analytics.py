@@ -124,3 +124,35 @@ def trailing_matrix(df: DataFrame, row: str, period: str, value: str, n: int) ->
         grid.join(inside, [period, row], "left")
         .select(period, row, F.coalesce(F.col(value), F.lit(0.0)).alias(value))
     )
+
+
+def fill_gaps(df: DataFrame, group: Sequence[str], period: str, value: str, estimated: str) -> DataFrame:
+    """One row for every whole ``period`` from a group's first to its last, with ``estimated`` true for added ones.
+
+    Added values lie on the straight line between the nearest periods before and
+    after. A group holds each period once and is as long as its history.
+    """
+    w = Window.partitionBy(*group).orderBy(period)
+    after, then = F.lead(period).over(w), F.lead(value).over(w)
+    rows = df.select(*group, F.col(period).alias("_from"), F.col(value).alias("_value"), after.alias("_to"), then.alias("_then"))
+    rows = rows.withColumn(period, F.explode(F.sequence(F.col("_from"), F.coalesce(F.col("_to") - 1, F.col("_from")))))
+    between = (F.col(period) - F.col("_from")) / (F.col("_to") - F.col("_from"))
+    added = F.col(period) > F.col("_from")
+    return rows.select(*group, period, F.when(added, F.col("_value") + (F.col("_then") - F.col("_value")) * between).otherwise(F.col("_value")).alias(value),
+                       added.alias(estimated))
+
+
+def rank_all(df: DataFrame, by: str, rank: str = "rank") -> DataFrame:
+    """Rank all rows by ``by``, the greatest first: one plus the number of rows with a greater value.
+
+    Rows are dealt by ranges of the value, so equal ones meet, and each range is
+    ranked by itself, after the rows of the ranges before it. The ranges are kept in
+    a reliable checkpoint, as their bounds are sampled.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(by).desc()).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    starts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    own = F.rank().over(Window.partitionBy("_range").orderBy(F.col(by).desc()))
+    return (ranged.withColumn("_rank", own).join(F.broadcast(starts), "_range")
+            .withColumn(rank, (F.col("_before") + F.col("_rank")).cast("bigint")).drop("_range", "_rank", "_before"))

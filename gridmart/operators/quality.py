@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.functions.values import round_half_away
@@ -84,3 +84,21 @@ def assert_clean(df: DataFrame, what: str) -> None:
     bad = df.limit(5).collect()
     if bad:
         raise ValueError(f"check failed: {what}: {[r.asDict() for r in bad]}")
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """Two 64-bit hashes of a row; which columns are NULL counts as well."""
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    return F.struct(F.xxhash64(nulls, *columns).alias("a"), F.xxhash64(F.lit(1), nulls, *columns).alias("b"))
+
+
+def bag_difference(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row: ``rows_before, rows_after, rows_added, rows_removed`` between two bags of rows, NULLs equal.
+
+    Only digests of the rows are shuffled, and repeated rows are counted before.
+    """
+    side = lambda df, b: df.select(row_digest(columns).alias("row"), F.lit(b).alias("b"), F.lit(1 - b).alias("a"))
+    each = side(before, 1).unionByName(side(after, 0)).groupBy("row").agg(F.sum("b").alias("b"), F.sum("a").alias("a"))
+    total = lambda c, name: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name)
+    return each.agg(total("b", "rows_before"), total("a", "rows_after"),
+                    total(F.greatest(F.col("a") - F.col("b"), F.lit(0)), "rows_added"), total(F.greatest(F.col("b") - F.col("a"), F.lit(0)), "rows_removed"))

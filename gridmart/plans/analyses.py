@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmart.functions.values import round_half_away
 from gridmart.operators import analytics as A
+from gridmart.operators.clusters import group_alike
 from gridmart.operators.joins import latest_period
 from gridmart.plans import energy_spec as spec
 from gridmart.plans.warehouse import join_star
@@ -25,14 +27,18 @@ def fact_year(fact: DataFrame):
     return (F.col("date_key") / 10000).cast("int")
 
 
-def latest_fact(fact: DataFrame) -> DataFrame:
-    """Fact rows of the greatest date key; a partition filter when the fact is partitioned by it."""
-    return latest_period(fact, "date_key")
+def latest_fact(fact: DataFrame, years: DataFrame | None = None) -> DataFrame:
+    """Fact rows of the greatest date key; a partition filter when the fact is partitioned by it.
+
+    ``years`` may hold the fact's date keys, so that the fact isn't read to find it.
+    """
+    return latest_period(fact, "date_key", years)
 
 
-def latest_star(fact: DataFrame, dim_date: DataFrame, dim_country: DataFrame, dim_source: DataFrame) -> DataFrame:
+def latest_star(fact: DataFrame, dim_date: DataFrame, dim_country: DataFrame, dim_source: DataFrame,
+                years: DataFrame | None = None) -> DataFrame:
     """Star rows of the fact's latest year, filtered on the fact before the joins."""
-    return join_star(latest_fact(fact), dim_date, dim_country, dim_source)
+    return join_star(latest_fact(fact, years), dim_date, dim_country, dim_source)
 
 
 def entity_source_trend(star: DataFrame, entity: str, sources) -> DataFrame:
@@ -202,6 +208,45 @@ def share_generation_consistency(fact: DataFrame, dim_country: DataFrame, dim_so
     )
 
 
+def gap_filled_series(trend: DataFrame) -> DataFrame:
+    """The yearly trend of every country and source with the years between reported ones on a straight line."""
+    return A.fill_gaps(trend, ["country_name", "source_name"], "year", "electricity_twh", "is_estimated")
+
+
+def generation_growth(star: DataFrame, years: DataFrame, span: int) -> DataFrame:
+    """Countries ranked by the growth of their renewable generation over the ``span`` years up to the latest.
+
+    A source counts only with rows in both years, so that a missing figure is no
+    growth or decline. ``years`` holds the fact's date keys.
+    """
+    latest = latest_fact_year(years)
+    per_source = (star.where(is_renewable() & ((F.col("year") == latest) | (F.col("year") == latest - span)))
+                  .groupBy("country_name", "source_code", "year").agg(F.sum("electricity_twh").alias("twh"))
+                  .groupBy("country_name", "source_code").agg(
+                      F.min_by("twh", "year").alias("base_twh"), F.max_by("twh", "year").alias("latest_twh"),
+                      F.min("year").alias("base_year"), F.max("year").alias("latest_year")))
+    growth = per_source.where(F.col("base_year") < F.col("latest_year")).groupBy("country_name", "base_year", "latest_year").agg(
+        F.sum("base_twh").alias("base_twh"), F.sum("latest_twh").alias("latest_twh"))
+    growth = growth.withColumn("growth_twh", round_half_away(F.col("latest_twh") - F.col("base_twh"), 6))
+    return A.rank_all(growth, "growth_twh", "growth_rank").select(
+        "growth_rank", "country_name", "base_year", "latest_year", "base_twh", "latest_twh", "growth_twh")
+
+
+def source_mixes(latest: DataFrame) -> DataFrame:
+    """Each country's shares of the nine sources; countries without generation or with a negative source are left out."""
+    codes = [code for _, code, *_ in spec.SOURCES]
+    sums = latest.groupBy("country_name").agg(*[F.coalesce(F.sum(F.when(F.col("source_code") == c, F.col("electricity_twh"))), F.lit(0.0)).alias(c) for c in codes])
+    total = sum((F.col(c) for c in codes), F.lit(0.0))
+    sound = sums.where((total > 0) & (F.least(*codes) >= 0))
+    return sound.select("country_name", *[(F.col(c) / total).alias(c) for c in codes])
+
+
+def country_mix_groups(latest: DataFrame, groups: int) -> DataFrame:
+    """Countries sorted into groups of similar generation mix."""
+    mixes = source_mixes(latest)
+    return group_alike(mixes, mixes.columns[1:], groups, "mix_group").select("country_name", "mix_group")
+
+
 def rollup_reconciliation(star_breakdown: DataFrame, rollup_breakdown: DataFrame) -> DataFrame:
     s = star_breakdown.select("country_name", "source_group", F.col("electricity_twh").alias("star_twh"))
     r = rollup_breakdown.select("country_name", "source_group", F.col("electricity_twh").alias("rollup_twh"))

@@ -67,6 +67,8 @@ class RunParameters:
     cohort_threshold: float = 1.0
     heatmap_years: int = 30
     top_n: int = 10
+    growth_years: int = 5
+    mix_groups: int = 6
 
 
 DEFAULTS = RunParameters()

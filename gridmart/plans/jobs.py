@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.operators import quality as Q
-from gridmart.operators.joins import latest_period
 from gridmart.plans import analyses as AN
 from gridmart.plans import deliveries as DL
 from gridmart.plans import queries as QS
@@ -48,16 +47,16 @@ def publish_checks(metrics: DataFrame, observations: DataFrame, tables: dict[str
 
 
 def _latest(wh: W.EnergyWarehouse) -> DataFrame:
-    return AN.latest_star(wh.fact(), wh.dim_date(), wh.dim_country(), wh.dim_source())
+    return AN.latest_star(wh.fact(), wh.dim_date(), wh.dim_country(), wh.dim_source(), wh.fact_years())
 
 
-def _rollup_latest(wh: W.EnergyWarehouse) -> DataFrame:
-    return latest_period(QS.stored_rollup(wh), "year")
+def _focus_share(wh: W.EnergyWarehouse) -> DataFrame:
+    return AN.focus_latest_share(AN.renewable_share_kpi(wh.star_of(P.focus_country)), wh.fact_years(), P.focus_country)
 
 
 # Analyses and audits a build stores in the ``analytics`` layer, each from the stored warehouse.
 RESULTS: dict[str, Callable[[W.EnergyWarehouse], DataFrame]] = {
-    "entity_source_trend": lambda wh: AN.entity_source_trend(wh.star(), P.focus_country, P.trend_sources),
+    "entity_source_trend": lambda wh: AN.entity_source_trend(wh.star_of(P.focus_country), P.focus_country, P.trend_sources),
     "top_renewable_countries": lambda wh: AN.top_renewable_countries(_latest(wh), P.top_n),
     "latest_group_breakdown": lambda wh: AN.group_breakdown(_latest(wh)),
     "solar_cohort_retention": lambda wh: AN.solar_retention(wh.star(), P.cohort_threshold),
@@ -72,26 +71,45 @@ RESULTS: dict[str, Callable[[W.EnergyWarehouse], DataFrame]] = {
     "source_control_totals": lambda wh: Q.control_totals(
         wh.fact(), wh.dim_source(), "source_key", ["source_name", "source_group"], "electricity_twh",
         "total_electricity_twh", 4),
-    "latest_breakdown_from_rollup": _rollup_latest,
+    "latest_breakdown_from_rollup": QS.rollup_latest,
+}
+
+# The results that are exported as files; a build stores those below as well.
+EXPORTED = tuple(RESULTS)
+RESULTS |= {
+    "country_source_trend": lambda wh: AN.country_source_trend(wh.star()),
+    "solar_threshold_cohorts": lambda wh: AN.solar_cohorts(wh.star(), P.cohort_threshold),
+    "average_source_share": lambda wh: AN.average_source_share(wh.star_of(P.focus_country), P.focus_country),
+    "share_heatmap_matrix": lambda wh: AN.share_heatmap(wh.star_of(P.focus_country), P.focus_country, P.heatmap_years),
+    "headline_kpis": lambda wh: AN.headline_kpis(_latest(wh)),
+    "focus_latest_share": _focus_share,
+    "decade_group_summary": lambda wh: AN.decade_group_summary(
+        wh.star().join(F.broadcast(wh.dim_date().select("year", "decade")), "year")),
+    "population_band_breakdown": lambda wh: AN.population_band_breakdown(_latest(wh)),
+    "gdp_band_renewable_share": lambda wh: AN.gdp_band_renewable_share(wh.star()),
+    "low_carbon_share_kpi": lambda wh: AN.low_carbon_share_kpi(wh.star()),
+    "country_latest_year": lambda wh: AN.country_latest_year(wh.star(), wh.fact_years()),
+    "top_renewable_by_year": lambda wh: AN.top_renewable_by_year(wh.star(), P.top_n),
+    "country_version_changes": lambda wh: AN.country_version_changes(wh.dim_country()),
+    "yearly_coverage": lambda wh: AN.yearly_coverage(wh.dim_date(), wh.metrics(), wh.fact(), wh.dim_country()),
+    "share_generation_consistency": lambda wh: AN.share_generation_consistency(wh.fact(), wh.dim_country(), wh.dim_source()),
+    "rollup_star_reconciliation": lambda wh: AN.rollup_reconciliation(AN.group_breakdown(_latest(wh)), QS.rollup_latest(wh)),
+    "required_null_counts": lambda wh: Q.not_null_violations({n: (wh.table(*n.split(".")), cols) for n, cols in QS.REQUIRED_COLUMNS.items()}),
+    "gap_filled_source_series": lambda wh: AN.gap_filled_series(AN.country_source_trend(wh.star())),
+    "generation_growth_leaders": lambda wh: AN.generation_growth(wh.star(), wh.fact_years(), P.growth_years),
 }
 
 # Datasets the dashboard reads: chart series and the KPI inputs.
 DASHBOARD = {
-    "chart_focus_trend": lambda wh: AN.entity_source_trend(wh.star(), P.focus_country, P.trend_sources),
+    "chart_focus_trend": lambda wh: AN.entity_source_trend(wh.star_of(P.focus_country), P.focus_country, P.trend_sources),
     "chart_top_renewable": lambda wh: AN.top_renewable_countries(_latest(wh), P.top_n),
-    "chart_focus_shares": lambda wh: AN.average_source_share(wh.star(), P.focus_country),
-    "chart_focus_heatmap": lambda wh: AN.share_heatmap(wh.star(), P.focus_country, P.heatmap_years),
+    "chart_focus_shares": lambda wh: AN.average_source_share(wh.star_of(P.focus_country), P.focus_country),
+    "chart_focus_heatmap": lambda wh: AN.share_heatmap(wh.star_of(P.focus_country), P.focus_country, P.heatmap_years),
     "kpi_headline": lambda wh: AN.headline_kpis(_latest(wh)),
-    "kpi_focus_share": lambda wh: AN.focus_latest_share(AN.renewable_share_kpi(wh.star()), wh.fact(),
-                                                        P.focus_country),
+    "kpi_focus_share": lambda wh: _focus_share(wh),
 }
 
 
-# Results whose size the calendar, the source list or a fixed rank bounds: each is exported as one file.
-BOUNDED_RESULTS = {"entity_source_trend", "top_renewable_countries", "solar_cohort_retention", "row_census",
-                   "null_fact_keys", "orphan_fact_rows", "source_control_totals"}
-
-
 def store_results(wh: W.EnergyWarehouse, results: dict, layer: str = "analytics") -> dict[str, DataFrame]:
     """Compute and store each result under ``layer``; returns the stored tables."""
     QS.stored_rollup(wh)
@@ -102,10 +120,14 @@ def census(wh: W.EnergyWarehouse) -> DataFrame:
     return Q.row_counts({f"{layer}.{name}": wh.table(layer, name) for layer, name in wh.TABLES})
 
 
-def build_warehouse(spark: SparkSession, raw: DataFrame | None, root: str, params: RunParameters = P) -> W.EnergyWarehouse:
-    """Stage (unless already staged under ``root``), model, audit and store results, then publish all of it at once."""
+def build_warehouse(spark: SparkSession, raw: DataFrame | None, root: str, params: RunParameters = P,
+                    rows: Callable[[DataFrame], DataFrame] = W.standardize) -> W.EnergyWarehouse:
+    """Stage (unless already staged under ``root``), model, audit and store results, then publish all of it at once.
+
+    ``rows`` makes the staged rows from the raw ones.
+    """
     wh = W.EnergyWarehouse(spark, root, params)
-    wh.build(raw, check=publish_checks)
+    wh.build(raw, publish_checks, rows)
     store_results(wh, RESULTS)
     store.publish(spark, root)
     return wh
@@ -138,18 +160,24 @@ def export_analysis_csv(spark: SparkSession, input_dir: str) -> DataFrame:
     """Export each analysis and audit as ``analytics_<result>.csv`` and verify the read-back.
 
     Results are computed and stored once; the export is made from, and compared
-    with, the stored rows. Results of bounded size become one file, others a
-    folder of headered part files written in parallel.
+    with, the stored rows. ``exported_files`` names the folder of the newest
+    complete export.
     """
     wh = QS.warehouse_for(spark, input_dir, P)
-    out_dir = store.new_run_dir(spark, "exports")
+    out_dir = store.new_version(store.home(spark, "exports", input_dir))
     checks = []
-    for name, result in store_results(wh, RESULTS).items():
-        back = export.export_csv(result, f"{out_dir}/analytics_{name}.csv", single_file=name in BOUNDED_RESULTS)
+    for name, result in store_results(wh, {n: RESULTS[n] for n in EXPORTED}).items():
+        back = export.export_csv_file(result, f"{out_dir}/analytics_{name}.csv")
         checks.append(export.compare_bags(name, result, back))
+    store.publish(spark, out_dir)
     return export.check_table(spark, checks)
 
 
+def exported_files(spark: SparkSession, input_dir: str) -> str | None:
+    """The folder of the newest complete export of ``input_dir``'s results, if any."""
+    return store.latest_version(spark, store.home(spark, "exports", input_dir))
+
+
 def dashboard_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the dashboard's chart and KPI datasets; return its one-row headline."""
     wh = QS.warehouse_for(spark, input_dir, P)

@@ -29,7 +29,7 @@ def _wh(spark: SparkSession, input_dir: str) -> W.EnergyWarehouse:
 
 
 def _latest(wh: W.EnergyWarehouse) -> DataFrame:
-    return AN.latest_star(wh.fact(), wh.dim_date(), wh.dim_country(), wh.dim_source())
+    return AN.latest_star(wh.fact(), wh.dim_date(), wh.dim_country(), wh.dim_source(), wh.fact_years())
 
 
 # ---------------------------------------------------------------- staging
@@ -204,7 +204,7 @@ def country_version_changes(spark: SparkSession, input_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- analyses
 
 def entity_source_trend(spark: SparkSession, input_dir: str) -> DataFrame:
-    return AN.entity_source_trend(_wh(spark, input_dir).star(), P.focus_country, P.trend_sources)
+    return AN.entity_source_trend(_wh(spark, input_dir).star_of(P.focus_country), P.focus_country, P.trend_sources)
 
 
 def country_source_trend(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -244,11 +244,11 @@ def gdp_band_renewable_share(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def average_source_share(spark: SparkSession, input_dir: str) -> DataFrame:
-    return AN.average_source_share(_wh(spark, input_dir).star(), P.focus_country)
+    return AN.average_source_share(_wh(spark, input_dir).star_of(P.focus_country), P.focus_country)
 
 
 def share_heatmap_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
-    return AN.share_heatmap(_wh(spark, input_dir).star(), P.focus_country, P.heatmap_years)
+    return AN.share_heatmap(_wh(spark, input_dir).star_of(P.focus_country), P.focus_country, P.heatmap_years)
 
 
 def headline_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -261,7 +261,7 @@ def approx_headline_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def focus_latest_share(spark: SparkSession, input_dir: str) -> DataFrame:
     wh = _wh(spark, input_dir)
-    return AN.focus_latest_share(AN.renewable_share_kpi(wh.star()), wh.fact(), P.focus_country)
+    return AN.focus_latest_share(AN.renewable_share_kpi(wh.star_of(P.focus_country)), wh.fact_years(), P.focus_country)
 
 
 def dashboard_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -284,7 +284,7 @@ def population_band_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def country_latest_year(spark: SparkSession, input_dir: str) -> DataFrame:
     wh = _wh(spark, input_dir)
-    return AN.country_latest_year(wh.star(), wh.fact())
+    return AN.country_latest_year(wh.star(), wh.fact_years())
 
 
 def yearly_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -307,6 +307,22 @@ def band_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     return AN.band_transitions(_wh(spark, input_dir).dim_country())
 
 
+def gap_filled_source_series(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Gap-free yearly generation per country and source, missing years estimated from their neighbours."""
+    return AN.gap_filled_series(country_source_trend(spark, input_dir))
+
+
+def generation_growth_leaders(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Countries ranked by the growth of their renewable generation over five years."""
+    wh = _wh(spark, input_dir)
+    return AN.generation_growth(wh.star(), wh.fact_years(), P.growth_years)
+
+
+def country_mix_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Countries in groups of similar generation mix in the latest year."""
+    return AN.country_mix_groups(_latest(_wh(spark, input_dir)), P.mix_groups)
+
+
 # ---------------------------------------------------------------- rollup
 
 ROLLUP = ("dw", "fact_energy_generation_annual_grouped")
@@ -319,13 +335,19 @@ def stored_rollup(wh: W.EnergyWarehouse) -> DataFrame:
     return wh.table(*ROLLUP).select("year", "country_name", "source_group", "electricity_twh")
 
 
+def rollup_latest(wh: W.EnergyWarehouse) -> DataFrame:
+    """The rollup's rows of the fact's latest year."""
+    years = wh.fact_years()
+    return latest_period(stored_rollup(wh), "year", years, AN.fact_year(years))
+
+
 def annual_group_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     return stored_rollup(_wh(spark, input_dir))
 
 
 def latest_breakdown_from_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """The latest-year breakdown read from the stored rollup, with no dimension joins."""
-    return latest_period(stored_rollup(_wh(spark, input_dir)), "year")
+    return rollup_latest(_wh(spark, input_dir))
 
 
 def rollup_star_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:

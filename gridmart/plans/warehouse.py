@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,9 +60,9 @@ def read_panel(spark: SparkSession, input_dir: str, tasks: int | None = None) ->
     return panel.repartition(tasks) if tasks else panel
 
 
-def cast_panel(raw: DataFrame) -> DataFrame:
-    """Select, rename and safely cast the 23 used columns; missing-value texts become NULL."""
-    return cast_columns(raw, STANDARD_SPEC)
+def cast_panel(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Select, rename and safely cast the 23 used columns; missing-value texts become NULL. ``keep`` columns come first, as they are."""
+    return cast_columns(raw, [*[(c, c, "keep") for c in keep], *STANDARD_SPEC])
 
 
 def standardize(raw: DataFrame) -> DataFrame:
@@ -251,17 +252,31 @@ class EnergyWarehouse:
     def fact(self):
         return self.table("dw", "fact_energy_generation").select(*FACT_COLUMNS)
 
+    def fact_years(self) -> DataFrame:
+        """The fact's rows per ``date_key``: one row a year, so its latest year is found without opening the fact."""
+        return self.table("dw", "fact_year_counts")
+
     def star(self) -> DataFrame:
         return join_star(self.fact(), self.dim_date(), self.dim_country(), self.dim_source())
 
+    def star_of(self, country_name: str) -> DataFrame:
+        """The star rows of one country name.
+
+        Its few keys are found first, so that the scan skips the rest of the fact,
+        which is sorted by them, and nothing is shuffled.
+        """
+        versions = self.dim_country().where(F.col("country_name") == country_name)
+        keys = [r["country_key"] for r in versions.select("country_key").collect()]
+        return join_star(self.fact().where(F.col("country_key").isin(keys)), self.dim_date(), F.broadcast(versions), self.dim_source())
+
     def country_rows(self) -> DataFrame:
         return country_rows(self.standardized())
 
     # Build ---------------------------------------------------------------
-    def stage(self, raw: DataFrame) -> None:
-        """Store the raw and standardized layers."""
+    def stage(self, raw: DataFrame, rows: Callable[[DataFrame], DataFrame] = standardize) -> None:
+        """Store the raw layer and, made from it by ``rows``, the standardized one."""
         raw = store.replace_table(raw, self.root, "stg", "energy_raw")
-        store.replace_table(standardize(raw), self.root, "stg", "energy_standardized")
+        store.replace_table(rows(raw), self.root, "stg", "energy_standardized")
         self.forget()
 
     def normalize(self) -> None:
@@ -283,16 +298,17 @@ class EnergyWarehouse:
         store.replace_table(date_dimension(metrics, self.params.as_of), self.root, "dw", "dim_date")
         dim_country = store.replace_table(country_dimension(metrics), self.root, "dw", "dim_country")
         fact = load_fact(self.observations(), dim_country, dim_source, self.params.loaded_at)
-        store.replace_table(fact, self.root, "dw", "fact_energy_generation", ["date_key"])
+        fact = store.replace_table(fact, self.root, "dw", "fact_energy_generation", ["date_key"], ["country_key"])
+        store.replace_table(fact.groupBy("date_key").agg(F.count(F.lit(1)).alias("rows")).coalesce(1), self.root, "dw", "fact_year_counts")
         self.forget()
         if check is not None:
             check(metrics, self.observations(), {f"dw.{name}": self.table("dw", name) for layer, name in self.TABLES if layer == "dw"})
 
-    def build(self, raw: DataFrame | None = None, check=None) -> "EnergyWarehouse":
+    def build(self, raw: DataFrame | None = None, check=None, rows: Callable[[DataFrame], DataFrame] = standardize) -> "EnergyWarehouse":
         """Stage ``raw`` (or reuse the stored staging layer when None), normalize and model."""
         self.forget()
         if raw is not None:
-            self.stage(raw)
+            self.stage(raw, rows)
         self.normalize()
         self.model(check)
         self.forget()

@@ -5,22 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmart.sources import store
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Write ``df`` as headered, standard-quoted CSV at ``path`` and read it back with ``df``'s schema.
 
-    ``path`` becomes a folder of part files, each with its own header line, written
-    in parallel; ``single_file`` gathers the rows into one file instead, which puts
-    the whole result through one task and suits only small results. White space
-    around values is kept: names such as ``'Loka '`` must come back unchanged.
+_FORMAT = {"header": True, "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_csv_file(spark: SparkSession, path: str, schema) -> DataFrame:
+    """An exported file with the known schema; a record that doesn't fit it is an error."""
+    return spark.read.schema(schema).options(**_FORMAT).option("mode", "FAILFAST").csv(path)
+
+
+def export_csv_file(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as one headered, standard-quoted CSV file at ``path`` and read it back with ``df``'s schema.
+
+    One task streams the rows, so export stored or small results. Spark writes part
+    files into a folder; the only one is renamed, on whatever file system holds it.
+    White space around values is kept: names such as ``'Loka '`` come back unchanged.
     """
-    out = df.repartition(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True).option("escape", '"').option("quote", '"')
-     .option("nullValue", "").option("emptyValue", '""')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    return (df.sparkSession.read.schema(df.schema).option("header", True).option("escape", '"')
-            .option("quote", '"').option("mode", "FAILFAST")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    spark, parts = df.sparkSession, f"{path}.parts"
+    df.coalesce(1).write.options(**_FORMAT).option("nullValue", "").option("emptyValue", '""').csv(parts)
+    fs, folder = store.file_of(spark, parts)
+    part = next((s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")), None)
+    target = store.file_of(spark, path)[1]
+    if part is None:  # no partition, so not even a header was written
+        header = fs.create(target)
+        header.write(bytearray((",".join(df.columns) + "\n").encode()))
+        header.close()
+    elif not fs.rename(part, target):
+        raise OSError(f"cannot write {path}")
+    fs.delete(folder, True)  # the folder that this call has made
+    return read_csv_file(spark, path, df.schema)
 
 
 def compare_bags(name: str, expected: DataFrame, actual: DataFrame) -> tuple[str, int, bool]:

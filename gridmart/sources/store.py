@@ -37,17 +37,25 @@ def home(spark: SparkSession, purpose: str, input_dir: str) -> str:
     return f"{shared_work_dir(spark)}/gridmart/{purpose}-{hashlib.sha256(input_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
-def _file(spark: SparkSession, path: str):
+def file_of(spark: SparkSession, path: str):
     """The path and its file system."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
 def input_stamp(spark: SparkSession, path: str, *settings) -> str:
-    """A short text that changes when the table at ``path`` is replaced or a setting differs."""
-    fs, file = _file(spark, path)
-    status = fs.getFileStatus(file)
-    return hashlib.sha256(repr((status.getModificationTime(), status.getLen(), settings)).encode()).hexdigest()[:12]
+    """A short text that changes when the table at ``path`` is replaced or a setting differs.
+
+    A table is known by the names, sizes and times of its files, or of the partition folders at its top.
+    """
+    fs, file = file_of(spark, path)
+    known = [(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(file)]
+    return hashlib.sha256(repr((sorted(known), settings)).encode()).hexdigest()[:12]
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, file = file_of(spark, path)
+    return fs.getFileStatus(file).isDirectory()
 
 
 def new_version(folder: str, stamp: str = "") -> str:
@@ -57,19 +65,19 @@ def new_version(folder: str, stamp: str = "") -> str:
 
 def latest_version(spark: SparkSession, folder: str, stamp: str | None = None) -> str | None:
     """The newest complete version, of the given stamp if any, or None."""
-    fs, top = _file(spark, folder)
+    fs, top = file_of(spark, folder)
     if not fs.exists(top):
         return None
     for name in sorted((s.getPath().getName() for s in fs.listStatus(top)), reverse=True):
         version = f"{folder.rstrip('/')}/{name}"
-        if name.startswith("v") and (stamp is None or name.endswith(f"-{stamp}")) and fs.exists(_file(spark, f"{version}/_SUCCESS")[1]):
+        if name.startswith("v") and (stamp is None or name.endswith(f"-{stamp}")) and fs.exists(file_of(spark, f"{version}/_SUCCESS")[1]):
             return version
     return None
 
 
 def publish(spark: SparkSession, version: str) -> None:
     """Mark a version complete: from now on readers take it."""
-    fs, mark = _file(spark, f"{version}/_SUCCESS")
+    fs, mark = file_of(spark, f"{version}/_SUCCESS")
     fs.create(mark, True).close()
 
 
@@ -78,13 +86,18 @@ def table_path(root: str, layer: str, name: str) -> str:
 
 
 def replace_table(df: DataFrame, root: str, layer: str, name: str,
-                  partition_by: list[str] | None = None) -> DataFrame:
-    """Idempotent full refresh of ``layer.name`` under ``root``; returns the table as read back."""
+                  partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> DataFrame:
+    """Idempotent full refresh of ``layer.name`` under ``root``; returns the table as read back.
+
+    Rows sorted by ``sort_by`` inside each partition value let readers skip most of a file.
+    """
     if partition_by:
         # Cluster rows by partition value so each task writes few files; adaptive
         # execution splits a large partition value over several tasks and merges
         # small ones, with no sampling pass over the input.
         df = df.hint("rebalance", *partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(new_version(table_path(root, layer, name)))
     return read_table(df.sparkSession, root, layer, name, df.schema)

@@ -83,7 +83,7 @@ def test_approximate_quantiles_hold_their_rank_bound(spark, small_dir):
 
 def test_csv_export_reads_back_whole(spark, small_dir, scratch):
     result = QS.renewable_share_kpi(spark, small_dir)
-    back = export.export_csv(result, f"{scratch}/analytics_renewable_share_kpi.csv")
+    back = export.export_csv_file(result, f"{scratch}/analytics_renewable_share_kpi.csv")
     name, n, same = export.compare_bags("kpi", result, back)
     assert same and n == result.count()
 
