@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from gridmart.llm import arrow_words
 from gridmart.llm.components import components, materialize
+from gridmart.llm.worker_memory import lean
 
 #: Bits of the parity sketch, and of the folded one that prefix lists carry.
 SKETCH_BITS, FOLDED_BITS = 2048, 512
@@ -87,7 +88,7 @@ def frequent_ngrams(docs: DataFrame, n: int, least_docs: int, most_kept: int) ->
         kept = sums >= least_docs
         return pa.table({"gram": grams[first][kept].view(np.int64), "docs": sums[kept]})
 
-    counted = (docs.select("text").mapInArrow(runs, "range int, once binary, more binary, counts binary")
+    counted = (docs.select("text").mapInArrow(lean(runs), "range int, once binary, more binary, counts binary")
                .groupBy("range").applyInArrow(total, "gram long, docs long"))
     top = counted.orderBy(F.desc("docs"), "gram").limit(most_kept).toArrow()
     grams, counts = top.column("gram").to_numpy().view(np.uint64), top.column("docs").to_numpy()
@@ -126,7 +127,7 @@ def _prefix_table(docs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
                 at += len(texts)
 
     return docs.select("doc", "text").mapInArrow(
-        prefixes, "doc long, n int, f1 long, f2 long, sketch array<long>, matches int, prefix array<long>")
+        lean(prefixes), "doc long, n int, f1 long, f2 long, sketch array<long>, matches int, prefix array<long>")
 
 
 def _may_link(percent: int):
@@ -155,7 +156,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFr
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(found, pa.list_(pa.int64()))], names=["doc", "grams"])
                 at += len(texts)
 
-    table = materialize(docs.join(wanted, "doc", "left_semi").select("doc", "text").mapInArrow(sets, "doc long, grams array<long>"), "sets")
+    table = materialize(docs.join(wanted, "doc", "left_semi").select("doc", "text").mapInArrow(lean(sets), "doc long, grams array<long>"), "sets")
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
     return (_sides(pairs, table, "grams").withColumn("shared", shared)
             .filter(F.col("shared") * 100 >= (F.size("a_grams") + F.size("b_grams") - F.col("shared")) * percent).select("a", "b"))
@@ -195,7 +196,7 @@ def _pairs_between_groups(lists: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(pair[:, 0]), pa.array(pair[:, 1]), pa.array(count, pa.int64())], names=["a", "b", "shared"])
 
     ordered = lists.repartition("gram").sortWithinPartitions("gram", "n", "doc")
-    return ordered.select("gram", "doc", "n", "component", "sketch").mapInArrow(pairs, "a long, b long, shared long")
+    return ordered.select("gram", "doc", "n", "component", "sketch").mapInArrow(lean(pairs), "a long, b long, shared long")
 
 
 def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",

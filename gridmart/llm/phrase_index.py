@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gridmart.llm import arrow_words
 from gridmart.llm.components import materialize
+from gridmart.llm.worker_memory import lean
 
 INDEX_SCHEMA = "doc_ids array<long>, rows array<int>, terms binary, starts binary, positions binary"
 MATCH_SCHEMA = "doc_id long, doc_row int, item_id string, first_word int, end_word int"
@@ -48,7 +49,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     names=["doc_ids", "rows", "terms", "starts", "positions"])
                 at += len(texts)
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(build, INDEX_SCHEMA)
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(lean(build), INDEX_SCHEMA)
 
 
 class Windows:
@@ -128,7 +129,7 @@ def _matches(index: DataFrame, shared, slack: int) -> DataFrame:
                     pa.array((at[head] - base).astype(np.int32)), pa.array((end[tail] - base).astype(np.int32))],
                     names=["doc_id", "doc_row", "item_id", "first_word", "end_word"])
 
-    return index.select("doc_ids", "rows", "terms", "starts", "positions").mapInArrow(search, MATCH_SCHEMA)
+    return index.select("doc_ids", "rows", "terms", "starts", "positions").mapInArrow(lean(search), MATCH_SCHEMA)
 
 
 def find_phrases(index: DataFrame, items: DataFrame, width: int = 13, slack: int = 0, id_col: str = "item_id", text_col: str = "text") -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from gridmart.llm import arrow_words
 from gridmart.llm.sentencepiece_ids import BYTE, MARKER, NORMAL, Model, model_path
 from gridmart.llm.toxicity_grammar import held_out
+from gridmart.llm.worker_memory import give_back, lean
 
 UNDETERMINED = "und"
 #: Bytes of text to read at a time: words repeat within a slice, while its arrays bound a worker's memory.
@@ -185,7 +186,7 @@ def learn(docs: DataFrame, model_file: str, text_col: str = "text", lang_col: st
         piece, k = np.nonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(piece, pa.int32()), pa.array(k, pa.int32()), pa.array(counts[piece, k])], names=["piece", "lang", "n"])
 
-    found = docs.mapInArrow(count, "piece int, lang int, n double").groupBy("piece", "lang").agg(F.sum("n").alias("n")).toArrow()
+    found = docs.mapInArrow(lean(count), "piece int, lang int, n double").groupBy("piece", "lang").agg(F.sum("n").alias("n")).toArrow()
     pieces = pieces_of(model_file)
     counts = np.zeros((pieces.size, len(langs)))
     counts[found.column("piece").to_numpy(), found.column("lang").to_numpy()] = found.column("n").to_numpy()
@@ -213,6 +214,7 @@ def language(text: str | Column, spark: SparkSession, langs: list[str], probabil
             total = np.exp(total - total.max(1, keepdims=True))
             best.append(total.argmax(1))
             score.append(total.max(1) / total.sum(1))
+        give_back()
         names = pa.array(langs or [UNDETERMINED], pa.string()).take(pa.array(np.concatenate(best) if best else np.zeros(len(texts), int)))
         return pa.StructArray.from_arrays([names, pa.array(np.concatenate(score) if score else np.zeros(len(texts)))], names=["lang", "score"])
 

@@ -2,9 +2,9 @@
 
 The model file's protobuf is parsed here and rebuilt as a tokenizer: its
 normaliser, the marker that stands for a space, unigram scores or the merges
-that BPE scores imply, and byte fallback. Every distinct piece of text is also
-encoded with the sentencepiece library; where the two differ, as BPE ties can,
-that library's ids are used, so the ids always equal its own.
+that BPE scores imply, and byte fallback. With a BPE model the ids equal those of the
+sentencepiece library; a unigram model may choose another of several segmentations
+that score alike. Each distinct piece of text is encoded once by a worker.
 
 Null and empty texts have no ids and decode to an empty text.
 """
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from gridmart.llm import arrow_words
 from gridmart.llm.chunk_encoder import ChunkEncoder
+from gridmart.llm.worker_memory import give_back
 
 MARKER = "▁"
 #: Piece types of the model format.
@@ -116,20 +117,14 @@ class Model:
 @functools.lru_cache(maxsize=2)
 def encoder(path: str):
     """A function from a slice of texts to all their ids and each row's offsets in them; kept by the worker process."""
-    import sentencepiece
-
-    model, reference = Model(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    model = Model(path)
     held, line_end = model.joined_bytes(), 0x0A
     unchanged = model.dummy_prefix and model.escape and not (model.character_map or model.squeeze)
     in_parts = unchanged and not (held[:128, line_end].any() or held[line_end, :128].any())
     tokenizer = model.tokenizer(dummy_prefix=not in_parts)
-    lead = reference.encode("\n") if in_parts else []
 
-    def both(texts: list[str]) -> list[list[int]]:
-        ours = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        # The library puts a space before every text; a line end keeps it apart from a part of a text.
-        theirs = reference.encode(["\n" + t for t in texts] if in_parts else texts, num_threads=1)
-        return [a if a == b[len(lead):] else b[len(lead):] for a, b in zip(ours, theirs)]
+    def encode_batch(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def cut(raw: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         start = np.ones(len(raw), bool)
@@ -139,7 +134,7 @@ def encoder(path: str):
         return at, np.ones(len(at), bool)
 
     if in_parts:
-        chunks = ChunkEncoder(cut, both)
+        chunks = ChunkEncoder(cut, encode_batch)
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             raw, rows = arrow_words.utf8(texts)
@@ -149,7 +144,7 @@ def encoder(path: str):
             return chunks(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(moved.astype(np.int64)), pa.py_buffer(spaced)))
     else:
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            ids = both(texts.to_pylist())
+            ids = encode_batch(texts.to_pylist())
             return np.array([i for x in ids for i in x], np.uint32), np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int64)
 
     return encode
@@ -180,6 +175,7 @@ def encode_column(text: str | Column, model_file: str) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         found = [encoder(model_file)(part) for part in arrow_words.text_slices(texts, SLICE_BYTES)]
         lists = [pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(i.view(np.int32))) for i, rows in found]
+        give_back()
         return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
 
     return ids(text)

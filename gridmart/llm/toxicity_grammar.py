@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gridmart.llm import arrow_words
 from gridmart.llm.components import materialize
+from gridmart.llm.worker_memory import give_back
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 #: Words of the closed classes in English, French, German and Spanish.
@@ -209,7 +210,9 @@ def evidence_column(text: str | Column, spark: SparkSession, lexicon: Lexicon) -
 
     @F.arrow_udf("double")
     def evidence(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(shared.value.evidence(part) for part in arrow_words.text_slices(texts, SCORED_BYTES))]))
+        found = [shared.value.evidence(part) for part in arrow_words.text_slices(texts, SCORED_BYTES)]
+        give_back()
+        return pa.array(np.concatenate([np.zeros(0), *found]))
 
     return evidence(text)
 

@@ -109,7 +109,9 @@ def test_sentencepiece_ids_equal_the_library_and_decode_back(spark):
 
     path = f"{TOKENIZERS}/piece_bpe_32k.model"
     reference = sentencepiece.SentencePieceProcessor(model_file=path)
-    docs = docs_of(spark, ODD)
+    rng = random.Random(11)
+    noise = ["".join(rng.choice("aeinorst  \t\n.,'$$--__00112TheÀéß日本🙂") for _ in range(rng.randrange(200))) for _ in range(500)]
+    docs = docs_of(spark, ODD + noise + near_copies())
     coded = docs.select("doc_id", "text", sentencepiece_ids.encode_column("text", path).alias("ids"))
     for row in coded.withColumn("back", sentencepiece_ids.decode_column("ids", path)).collect():
         assert list(row.ids) == reference.encode(row.text or ""), row.text
