@@ -29,6 +29,8 @@ from gridmart.llm.worker_memory import lean
 
 INDEX_SCHEMA = "doc_ids array<long>, rows array<int>, terms binary, starts binary, positions binary"
 MATCH_SCHEMA = "doc_id long, doc_row int, item_id string, first_word int, end_word int"
+#: Bytes of text in a block, unless one document is longer: what a worker handles at a time.
+BLOCK_BYTES = 1 << 20
 #: Test windows that are looked up together; more are taken in turn.
 WINDOW_BLOCK = 200_000
 
@@ -39,7 +41,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in arrow_words.text_slices(batch.column(1)):
+            for texts in arrow_words.text_slices(batch.column(1), BLOCK_BYTES):
                 words, rows = arrow_words.batch_words(texts, arrow_words.NOT_ALNUM)
                 order = np.argsort(words, kind="stable")
                 terms, starts = np.unique(words[order], return_index=True)
