@@ -156,3 +156,18 @@ def rank_all(df: DataFrame, by: str, rank: str = "rank") -> DataFrame:
     own = F.rank().over(Window.partitionBy("_range").orderBy(F.col(by).desc()))
     return (ranged.withColumn("_rank", own).join(F.broadcast(starts), "_range")
             .withColumn(rank, (F.col("_before") + F.col("_rank")).cast("bigint")).drop("_range", "_rank", "_before"))
+
+
+def with_neighbours(df: DataFrame, series: list[str], order: str, value: str, previous: str, following: str) -> DataFrame:
+    """Add the values at the nearest earlier and later ``order`` of each series, null where there is none.
+
+    Of several values at one ``order`` the greatest stands for it. Both windows start
+    at an end of the series, so each row is added to a running maximum once.
+    """
+    greatest = F.max(F.struct(order, value))
+    latest_first = F.max(F.struct(-F.col(order), F.col(value).alias(value)))
+    span = (Window.unboundedPreceding, -1)
+    return df.withColumns({
+        previous: greatest.over(Window.partitionBy(*series).orderBy(order).rangeBetween(*span))[value],
+        following: latest_first.over(Window.partitionBy(*series).orderBy(F.col(order).desc()).rangeBetween(*span))[value],
+    })

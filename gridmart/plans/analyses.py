@@ -232,10 +232,18 @@ def generation_growth(star: DataFrame, years: DataFrame, span: int) -> DataFrame
         "growth_rank", "country_name", "base_year", "latest_year", "base_twh", "latest_twh", "growth_twh")
 
 
+SOURCE_CODES = [code for _, code, *_ in spec.SOURCES]
+
+
+def source_sums() -> list:
+    """Generation of each of the nine sources as an aggregate named by its code; 0 without rows."""
+    return [F.coalesce(F.sum(F.when(F.col("source_code") == c, F.col("electricity_twh"))), F.lit(0.0)).alias(c) for c in SOURCE_CODES]
+
+
 def source_mixes(latest: DataFrame) -> DataFrame:
     """Each country's shares of the nine sources; countries without generation or with a negative source are left out."""
-    codes = [code for _, code, *_ in spec.SOURCES]
-    sums = latest.groupBy("country_name").agg(*[F.coalesce(F.sum(F.when(F.col("source_code") == c, F.col("electricity_twh"))), F.lit(0.0)).alias(c) for c in codes])
+    codes = SOURCE_CODES
+    sums = latest.groupBy("country_name").agg(*source_sums())
     total = sum((F.col(c) for c in codes), F.lit(0.0))
     sound = sums.where((total > 0) & (F.least(*codes) >= 0))
     return sound.select("country_name", *[(F.col(c) / total).alias(c) for c in codes])
@@ -247,6 +255,95 @@ def country_mix_groups(latest: DataFrame, groups: int) -> DataFrame:
     return group_alike(mixes, mixes.columns[1:], groups, "mix_group").select("country_name", "mix_group")
 
 
+def mix_concentration(star: DataFrame) -> DataFrame:
+    """Per year and country with generation, the sum of its sources' squared shares: 1 if one source makes all, 1/9 if all make the same.
+
+    It is null where a source's figure is negative, as the mix then has no shares.
+    """
+    sums = star.groupBy("year", "country_name").agg(F.sum("electricity_twh").alias("total_twh"), *source_sums())
+    squares = sum((F.pow(F.col(c) / F.col("total_twh"), 2) for c in SOURCE_CODES), F.lit(0.0))
+    return sums.where("total_twh > 0").select(
+        "year", "country_name", "total_twh", F.when(F.least(*SOURCE_CODES) >= 0, squares).alias("concentration"))
+
+
+def share_drivers(kpi: DataFrame) -> DataFrame:
+    """Why the renewable share of all countries together moved from one year to the next, in percentage points.
+
+    ``mix_pp``: countries that reported in both years changed their own shares.
+    ``weight_pp``: generation moved between them. ``reporting_pp``: the rest, from
+    countries that reported in one of the years only. Every row counts for its own
+    year and as the year before of the next, so years meet in one grouping by country.
+    """
+    figures = F.struct(F.col("total_modeled_twh").alias("t"), F.col("renewable_twh").alias("r"))
+    nothing = F.lit(None).cast("struct<t:double,r:double>")
+    sides = F.array(F.struct(F.col("year"), nothing.alias("before"), figures.alias("now")),
+                    F.struct((F.col("year") + 1).alias("year"), figures.alias("before"), nothing.alias("now")))
+    pairs = kpi.select("country_name", F.inline(sides)).groupBy("year", "country_name").agg(
+        F.max("before").alias("before"), F.max("now").alias("now"))
+    t0, t1 = F.col("before.t"), F.col("now.t")
+    r0, r1 = F.col("before.r") / t0, F.col("now.r") / t1
+    both = t0.isNotNull() & t1.isNotNull()
+    sums = pairs.groupBy("year").agg(
+        F.sum(t0).alias("t0"), F.sum(t1).alias("t1"), F.sum("before.r").alias("r0"), F.sum("now.r").alias("r1"),
+        F.sum(F.when(both, t0)).alias("common0"), F.sum(F.when(both, t1)).alias("common1"),
+        F.sum(t0 * (r1 - r0)).alias("moved0"), F.sum(t1 * (r1 - r0)).alias("moved1"),
+        F.sum(t0 * (r1 + r0)).alias("level0"), F.sum(t1 * (r1 + r0)).alias("level1"))
+    # The common countries' weights are t0/common0 and t1/common1, so each sum over countries needs only its own divisor.
+    share = 100 * F.col("r1") / F.col("t1")
+    parts = sums.where("t0 is not null and t1 is not null").select(
+        "year", share.alias("share_pct"), (share - 100 * F.col("r0") / F.col("t0")).alias("change_pp"),
+        F.coalesce(50 * (F.col("moved0") / F.col("common0") + F.col("moved1") / F.col("common1")), F.lit(0.0)).alias("mix_pp"),
+        F.coalesce(50 * (F.col("level1") / F.col("common1") - F.col("level0") / F.col("common0")), F.lit(0.0)).alias("weight_pp"))
+    parts = parts.withColumn("reporting_pp", F.col("change_pp") - F.col("mix_pp") - F.col("weight_pp"))
+    return parts.select("year", *[round_half_away(F.col(c), 6).alias(c) for c in parts.columns[1:]])
+
+
+def generation_outlook(star: DataFrame, years: DataFrame, history: int) -> DataFrame:
+    """Expected generation per country and source for the year after the fact's latest, and for the latest as a test.
+
+    A series is expected at the mean of the two years before (one, if only that is
+    reported), times the median ratio at which its source's figures then came in over
+    the ``history`` years before the target. The tenth and ninetieth percentiles of
+    those ratios give the range. So each row rests on earlier years alone. Negative
+    means count as 0. ``years`` holds the fact's date keys.
+    """
+    latest = latest_fact_year(years)
+    trend = country_source_trend(star.where(F.col("year") >= latest - history - 2))
+    series = Window.partitionBy("country_name", "source_name").orderBy("year")
+    twh, year = F.col("electricity_twh"), F.col("year")
+    earlier = F.when(F.lag("year").over(series) == year - 1, F.lag(twh).over(series))
+    known = trend.select(
+        "country_name", "source_name", (year + 1).alias("year"),
+        F.greatest((twh + F.coalesce(earlier, twh)) / 2, F.lit(0.0)).alias("base"),
+        F.when(F.lead("year").over(series) == year + 1, F.lead(twh).over(series)).alias("came"))
+    targets = F.array(latest, latest + 1)
+    past = known.where("base > 0 and came is not null").select(
+        "source_name", year.alias("seen"), (F.col("came") / F.col("base")).alias("ratio"), F.explode(targets).alias("year"))
+    ratios = past.where((F.col("seen") < year) & (F.col("seen") >= year - history)).groupBy("source_name", "year").agg(
+        F.percentile_approx("ratio", [0.1, 0.5, 0.9], 10000).alias("q"))
+    # One row per source and target year.
+    rows = known.where(year >= latest).join(F.broadcast(ratios), ["source_name", "year"], "left")
+    times = lambda k: F.col("base") * F.greatest(F.coalesce(F.col("q")[k], F.lit(1.0)), F.lit(0.0))
+    return rows.select("country_name", "source_name", year.cast("int").alias("year"),
+                       times(1).alias("expected_twh"), times(0).alias("low_twh"), times(2).alias("high_twh"))
+
+
+SUSPECT_MEASURES = ("population", "gdp", *[gen for *_, gen, _ in spec.SOURCES])
+
+
+def suspect_figures(countries: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Delivered figures that are negative, or ``factor`` times above or below both neighbouring years of their country."""
+    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in SUSPECT_MEASURES])
+    figures = countries.select(*spec.ENTITY_KEYS, "year", F.inline(cells)).where("value is not null").distinct()
+    near = A.with_neighbours(figures, [*spec.ENTITY_KEYS, "measure"], "year", "value", "previous_value", "next_value")
+    value, before, after = F.col("value"), F.col("previous_value"), F.col("next_value")
+    reason = (F.when(value < 0, "negative")
+              .when((F.least(before, after) > 0) & before.isNotNull() & after.isNotNull() & (value >= factor * F.greatest(before, after)), "high")
+              .when((value > 0) & before.isNotNull() & after.isNotNull() & (factor * value <= F.least(before, after)), "low"))
+    return near.withColumn("reason", reason).where("reason is not null").select(
+        *spec.ENTITY_KEYS, "year", "measure", "value", "previous_value", "next_value", "reason")
+
+
 def rollup_reconciliation(star_breakdown: DataFrame, rollup_breakdown: DataFrame) -> DataFrame:
     s = star_breakdown.select("country_name", "source_group", F.col("electricity_twh").alias("star_twh"))
     r = rollup_breakdown.select("country_name", "source_group", F.col("electricity_twh").alias("rollup_twh"))

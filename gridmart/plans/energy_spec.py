@@ -69,6 +69,7 @@ class RunParameters:
     top_n: int = 10
     growth_years: int = 5
     mix_groups: int = 6
+    outlook_history: int = 5
 
 
 DEFAULTS = RunParameters()

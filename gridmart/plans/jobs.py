@@ -97,6 +97,9 @@ RESULTS |= {
     "required_null_counts": lambda wh: Q.not_null_violations({n: (wh.table(*n.split(".")), cols) for n, cols in QS.REQUIRED_COLUMNS.items()}),
     "gap_filled_source_series": lambda wh: AN.gap_filled_series(AN.country_source_trend(wh.star())),
     "generation_growth_leaders": lambda wh: AN.generation_growth(wh.star(), wh.fact_years(), P.growth_years),
+    "source_mix_concentration": lambda wh: AN.mix_concentration(wh.star()),
+    "renewable_share_drivers": lambda wh: AN.share_drivers(AN.renewable_share_kpi(wh.star())),
+    "generation_outlook": lambda wh: AN.generation_outlook(wh.star(), wh.fact_years(), P.outlook_history),
 }
 
 # Datasets the dashboard reads: chart series and the KPI inputs.

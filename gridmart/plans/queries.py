@@ -7,6 +7,8 @@ that input, built once per session by ``warehouse_for``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -323,6 +325,42 @@ def country_mix_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return AN.country_mix_groups(_latest(_wh(spark, input_dir)), P.mix_groups)
 
 
+def source_mix_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per year and country, how concentrated generation is on few sources."""
+    return AN.mix_concentration(_wh(spark, input_dir).star())
+
+
+def renewable_share_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per year, what moved the overall renewable share: countries' mixes, their weights, or who reported."""
+    return AN.share_drivers(renewable_share_kpi(spark, input_dir))
+
+
+def generation_outlook(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Expected generation per country and source for the coming year, with a range, and for the latest as a test."""
+    wh = _wh(spark, input_dir)
+    return AN.generation_outlook(wh.star(), wh.fact_years(), P.outlook_history)
+
+
+def suspect_figures(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Delivered figures to query: negative, or a digit out of line with the years around them."""
+    return AN.suspect_figures(country_rows(spark, input_dir))
+
+
+def report_from_stored_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The report's three charts as one table, read from the stored warehouse.
+
+    A warehouse that an earlier session published is opened, not rebuilt, as long as the panel is the same.
+    """
+    charts = {
+        "line": (entity_source_trend, "source_name", "electricity_twh"),
+        "bar": (top_renewable_countries, "country_name", "renewable_twh"),
+        "heatmap": (share_heatmap_matrix, "source_name", "electricity_share_pct"),
+    }
+    rows = [make(spark, input_dir).select(F.lit(chart).alias("chart"), F.col("year").cast("int").alias("year"), F.col(label).alias("label"), F.col(value).alias("value"))
+            for chart, (make, label, value) in charts.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 # ---------------------------------------------------------------- rollup
 
 ROLLUP = ("dw", "fact_energy_generation_annual_grouped")
