@@ -18,6 +18,8 @@ from gridmart.llm import arrow_words
 
 #: Bytes of text to encode at a time: the chunks kept from earlier slices make larger ones needless.
 ENCODED_BYTES = 2 << 20
+#: Chunks to encode in one call: what a tokenizer returns for a chunk takes some hundred times the chunk's size.
+AT_ONCE = 4096
 
 
 class ChunkEncoder:
@@ -27,7 +29,7 @@ class ChunkEncoder:
     ``encode(chunks)`` returns a list of ids for each chunk.
     """
 
-    def __init__(self, cut: Callable, encode: Callable[[list[str]], list[list[int]]], most_kept: int = 500_000):
+    def __init__(self, cut: Callable, encode: Callable[[list[str]], list[list[int]]], most_kept: int = 250_000):
         self.cut, self.encode, self.most_kept = cut, encode, most_kept
         self._forget()
 
@@ -48,10 +50,12 @@ class ChunkEncoder:
         if len(self.known) > self.most_kept:
             self._forget()
         new = [c for c in distinct if c not in self.known]
-        for chunk, ids in zip(new, self.encode(new) if new else ()):
-            self.known[chunk] = len(self.known)
-            self.ids.extend(ids)
-            self.ends.append(len(self.ids))
+        for first in range(0, len(new), AT_ONCE):
+            some = new[first:first + AT_ONCE]
+            for chunk, ids in zip(some, self.encode(some)):
+                self.known[chunk] = len(self.known)
+                self.ids.extend(ids)
+                self.ends.append(len(self.ids))
         at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy(zero_copy_only=False)]
         ends = np.array(self.ends, np.int64)
         size = ends[at + 1] - ends[at]

@@ -11,7 +11,6 @@ A null text and one without letters are undetermined (``und``, score 0).
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterator
 
@@ -23,13 +22,15 @@ from pyspark.sql import functions as F
 from gridmart.llm import arrow_words
 from gridmart.llm.sentencepiece_ids import BYTE, MARKER, NORMAL, Model, model_path
 from gridmart.llm.toxicity_grammar import held_out
-from gridmart.llm.worker_memory import give_back, lean
+from gridmart.llm.worker_memory import give_back, kept_alone, lean
 
 UNDETERMINED = "und"
 #: Bytes of text to read at a time: words repeat within a slice, while its arrays bound a worker's memory.
 SLICE_BYTES = 2 << 20
-#: Longer runs of letters are read in parts of this many bytes, which bounds the size of a lattice.
+#: Words of up to this many bytes, with their start marker, get a lattice; longer ones are summed up byte by byte.
 MOST_BYTES = 32
+#: Long words to sum up at a time.
+LONG_AT_ONCE = 1024
 #: Below this, a sum of products may have lost some to rounding towards zero, and is worked out in logarithms.
 LEAST_PRODUCT = 1e-280
 #: Pieces that words can hold: other ASCII signs than letters end a word.
@@ -74,30 +75,79 @@ class Pieces:
         return out
 
 
-@functools.lru_cache(maxsize=2)
+@kept_alone
 def pieces_of(path: str) -> Pieces:
     return Pieces(path)
 
 
-def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of the distinct words, one per row and zero-padded; their lengths; each word's row there; row offsets."""
+def lower(letters: np.ndarray) -> np.ndarray:
+    return np.where((letters >= 65) & (letters <= 90), letters + 32, letters)
+
+
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """The distinct words of a slice, each with a leading space as its start marker.
+
+    Returns the bytes of words up to ``MOST_BYTES``, one per row and zero-padded
+    (longer ones have an empty row); all lengths; each word's row there; row offsets;
+    and the longer words in row order.
+    """
     raw, rows = arrow_words.utf8(texts)
     starts, ends, first = arrow_words.word_spans(raw, rows, arrow_words.NOT_LETTER)
-    if len(starts) and (ends - starts).max() > MOST_BYTES - 1:
-        parts = -(-(ends - starts) // (MOST_BYTES - 1))
-        before = np.concatenate([[0], np.cumsum(parts)]).astype(np.int64)
-        k = np.arange(before[-1]) - np.repeat(before[:-1], parts)
-        starts = np.repeat(starts, parts) + k * (MOST_BYTES - 1)
-        ends, first = np.minimum(starts + MOST_BYTES - 1, np.repeat(ends, parts)), before[first]
     _, sample, which = np.unique(arrow_words.SpanHasher(raw)(starts, ends), return_index=True, return_inverse=True)
     size = (ends - starts)[sample] + 1
+    long = [b" " + lower(raw[starts[i]:ends[i]]).tobytes() for i in sample[size > MOST_BYTES]]
     table = np.zeros((len(sample), MOST_BYTES), np.uint8)
     table[:, 0] = 0x20
-    for k in range(1, int(size.max()) if len(size) else 0):
-        live = np.flatnonzero(size > k)
-        letter = raw[starts[sample[live]] + k - 1]
-        table[live, k] = np.where((letter >= 65) & (letter <= 90), letter + 32, letter)
-    return table, size, which, first
+    for k in range(1, min(int(size.max()), MOST_BYTES) if len(size) else 0):
+        live = np.flatnonzero((size > k) & (size <= MOST_BYTES))
+        table[live, k] = lower(raw[starts[sample[live]] + k - 1])
+    return table, size, which, first, long
+
+
+def long_log_probability(pieces: Pieces, words: list[bytes], p: np.ndarray) -> np.ndarray:
+    """The log of each long word's probability, per column of ``p``.
+
+    The forward sums run over all words at once, byte by byte, and only those within
+    the longest piece's reach are kept, so a word may have any length.
+    """
+    out = np.zeros((len(words), p.shape[1]))
+    logs, reach = np.log(p), pieces.longest
+    by_length = sorted(range(len(words)), key=lambda i: -len(words[i]))
+    for at in range(0, len(words), LONG_AT_ONCE):
+        own = by_length[at:at + LONG_AT_ONCE]
+        size = np.array([len(words[i]) for i in own])
+        raw, base = np.frombuffer(b"".join(words[i] for i in own), np.uint8), np.cumsum(size) - size
+        hashed = arrow_words.SpanHasher(raw)
+        sums = np.full((reach, len(own), p.shape[1]), -np.inf)
+        sums[0] = 0.0
+        for end in range(1, int(size[0]) + 1):
+            live = int(np.count_nonzero(size >= end))
+            starts = end - np.arange(1, min(end, reach) + 1)
+            spans = (base[:live] + starts[:, None]).ravel()
+            found = pieces.find(hashed(spans, np.tile(base[:live] + end, len(starts)))).reshape(len(starts), live)
+            found[0] = np.where(found[0] < 0, pieces.bytes[raw[base[:live] + end - 1]], found[0])
+            length, word = np.nonzero(found >= 0)
+            ways = np.full((len(starts), live, p.shape[1]), -np.inf)
+            ways[length, word] = sums[starts[length] % reach, word] + logs[found[length, word]]
+            most = ways.max(0)
+            sums[end % reach, :live] = most + np.log(np.exp(ways - most).sum(0))
+            done = np.flatnonzero(size[:live] == end)
+            out[np.array(own)[done]] = sums[end % reach, done]
+    return out
+
+
+def parts_of(words: list[bytes]) -> list[bytes]:
+    """Long words cut into parts of whole characters that fit a lattice; only the first has the start marker."""
+    parts = []
+    for word in words:
+        at = 0
+        while at < len(word):
+            end = at + MOST_BYTES
+            while at + MOST_BYTES - 3 <= end < len(word) and word[end] & 0xC0 == 0x80:
+                end -= 1
+            parts.append(word[at:end])
+            at = end
+    return parts
 
 
 class Lattice:
@@ -161,7 +211,7 @@ class Lattice:
 def learn(docs: DataFrame, model_file: str, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
     """The languages and, for each piece and language, the log probability, from every row with a language.
 
-    Tasks send expected counts per piece and language, so what is gathered is
+    Long words are counted in parts. Tasks send expected counts per piece and language, so what is gathered is
     bounded by the vocabulary. Without such rows there are no languages.
     """
     docs = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).filter("lang is not null and text is not null")
@@ -176,10 +226,16 @@ def learn(docs: DataFrame, model_file: str, text_col: str = "text", lang_col: st
         for batch in batches:
             lang, at = np.array([langs.index(x) for x in batch.column(0).to_pylist()]), 0
             for texts in arrow_words.text_slices(batch.column(1), SLICE_BYTES):
-                table, size, which, first = distinct_words(texts)
+                table, size, which, first, long = distinct_words(texts)
                 of = np.repeat(lang[at:at + len(texts)], np.diff(first))
                 weights = np.bincount(which * len(langs) + of, minlength=len(size) * len(langs)).reshape(-1, len(langs)).astype(float)
-                for n in np.unique(size):
+                if long:
+                    parts = [parts_of([word]) for word in long]
+                    weights = np.concatenate([weights, np.repeat(weights[size > MOST_BYTES], [len(x) for x in parts], 0)])
+                    parts = [part for x in parts for part in x]
+                    table = np.concatenate([table, np.frombuffer(b"".join(x.ljust(MOST_BYTES, b"\0") for x in parts), np.uint8).reshape(-1, MOST_BYTES)])
+                    size = np.concatenate([size, [len(x) for x in parts]])
+                for n in np.unique(size[size <= MOST_BYTES]):
                     own = np.flatnonzero(size == n)
                     Lattice(pieces, table[own], int(n)).expected(pieces.prior, weights[own], counts)
                 at += len(texts)
@@ -202,9 +258,11 @@ def language(text: str | Column, spark: SparkSession, langs: list[str], probabil
     def identify(texts: pa.Array) -> pa.Array:
         best, score = [], []
         for part in arrow_words.text_slices(texts, SLICE_BYTES) if langs else ():
-            table, size, which, first = distinct_words(part)
+            table, size, which, first, long = distinct_words(part)
             logs = np.zeros((len(size), len(langs)))
-            for n in np.unique(size):
+            if long:
+                logs[size > MOST_BYTES] = long_log_probability(pieces_of(model_file), long, shared.value)
+            for n in np.unique(size[size <= MOST_BYTES]):
                 own = np.flatnonzero(size == n)
                 logs[own] = Lattice(pieces_of(model_file), table[own], int(n)).log_probability(shared.value, len(own))
             total = np.zeros((len(part), len(langs)))

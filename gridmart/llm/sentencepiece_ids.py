@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gridmart.llm import arrow_words
 from gridmart.llm.chunk_encoder import ChunkEncoder
-from gridmart.llm.worker_memory import give_back
+from gridmart.llm.worker_memory import give_back, kept_alone
 
 MARKER = "▁"
 #: Piece types of the model format.
@@ -86,7 +86,7 @@ class Model:
 
         if self.is_bpe:
             model = models.BPE({p: i for i, p in enumerate(self.pieces)}, self.merges(), unk_token=self.pieces[self.unknown],
-                               fuse_unk=True, byte_fallback=self.byte_fallback)
+                               fuse_unk=True, byte_fallback=self.byte_fallback, cache_capacity=0)
         else:
             model = models.Unigram(list(zip(self.pieces, self.scores)), self.unknown, self.byte_fallback)
         out = Tokenizer(model)
@@ -114,7 +114,7 @@ class Model:
         return held
 
 
-@functools.lru_cache(maxsize=2)
+@kept_alone
 def encoder(path: str):
     """A function from a slice of texts to all their ids and each row's offsets in them; kept by the worker process."""
     model = Model(path)

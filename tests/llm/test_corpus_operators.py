@@ -237,7 +237,7 @@ def test_unseen_scripts_leave_other_texts_their_language(spark, monkeypatch):
         assert all(0 <= f.score <= 1 for f in found)
         assert [found[i].lang for i in (0, 2, 3, 5)] == ["en", "und", "en", "de"] and min(found[i].score for i in (0, 3, 5)) > 0.9
     pieces = piece_language.pieces_of(model)
-    table, size, _, _ = piece_language.distinct_words(next(arrow_words.text_slices(pa.array(["river", "stone", "fluss"]))))
+    table, size, *_ = piece_language.distinct_words(next(arrow_words.text_slices(pa.array(["river", "stone", "fluss"]))))
     lattice = piece_language.Lattice(pieces, table, int(size[0]))
     plain = lattice.log_probability(learned, 3)
     monkeypatch.setattr(piece_language, "LEAST_PRODUCT", 2.0)
@@ -247,7 +247,7 @@ def test_unseen_scripts_leave_other_texts_their_language(spark, monkeypatch):
 @needs_tokenizers
 def test_long_pieces_cover_words_too():
     pieces = piece_language.pieces_of(sentencepiece_ids.model_path())
-    table, size, _, _ = piece_language.distinct_words(next(arrow_words.text_slices(pa.array(["government"]))))
+    table, size, *_ = piece_language.distinct_words(next(arrow_words.text_slices(pa.array(["government"]))))
     assert (0, len(" government")) in piece_language.Lattice(pieces, table, int(size[0])).arcs
 
 
