@@ -212,6 +212,7 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     frequent = spark.sparkContext.broadcast(frequent_ngrams(docs, n, frequent_from, most_frequent))
     table = materialize(_prefix_table(docs, n, percent, frequent), "prefixes")
+    frequent.destroy()  # the stored prefixes are all that needed it
 
     filled = table.filter("n > 0 and doc is not null")
     classes = materialize(filled.groupBy("f1", "f2", "n").agg(F.min("doc").alias("first")), "classes")

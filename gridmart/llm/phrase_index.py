@@ -29,8 +29,9 @@ from gridmart.llm.worker_memory import lean
 
 INDEX_SCHEMA = "doc_ids array<long>, rows array<int>, terms binary, starts binary, positions binary"
 MATCH_SCHEMA = "doc_id long, doc_row int, item_id string, first_word int, end_word int"
-#: Bytes of text in a block, unless one document is longer: what a worker handles at a time.
-BLOCK_BYTES = 1 << 20
+#: Bytes of text in a block, unless one document is longer: what a worker handles at a time. A block's lists so stay
+#: under half a megabyte, from which on the JVM's collector gives each value regions of its own.
+BLOCK_BYTES = 1 << 19
 #: Test windows that are looked up together; more are taken in turn.
 WINDOW_BLOCK = 200_000
 
