@@ -1,11 +1,12 @@
 """Toxicity from a weighted finite-state grammar over the clauses of a text.
 
 Words fall into classes: insults, threats, targets (the person addressed),
-negations and verbs of reported speech. One small transducer for each kind of
-evidence reads a clause's classes; their composition scores the whole clause in
-one pass. An insult counts for more beside a target, and for less when negated
-or reported. A text's score comes from the sum over its clauses, turned into a
-probability by a fit on labelled texts.
+persons as objects, negations and verbs of reported speech. One small transducer
+for each kind of evidence reads a clause's classes from both ends; their
+composition scores the whole clause. An insult counts for more beside a target,
+and for less when negated before it or reported on either side. A threat counts
+little unless it is aimed at a person. A text's score comes from the sum over its
+clauses, turned into a probability by a fit on labelled texts.
 
 Insults are learned: words and word beginnings that labelled toxic texts hold
 far more often than others. The fit uses a bounded sample of labelled rows
@@ -16,7 +17,7 @@ scored whole. Null and empty texts hold no clause and get the base score.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +28,17 @@ from gridmart.llm import arrow_words
 from gridmart.llm.components import materialize
 from gridmart.llm.worker_memory import give_back
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
+CLASSES = OTHER, INSULT, THREAT, TARGET, OBJECT, NEGATION, REPORT = range(7)
 #: Words of the closed classes in English, French, German and Spanish.
 CLOSED_CLASSES = {
     THREAT: "kill hurt destroy murder tuer frapper töten schlagen matar golpear",
-    TARGET: "you your you're u tu toi vous votre du dich dir ihr euch sie usted ustedes vosotros",
+    TARGET: "you your you're u tu toi vous votre du dir ihr sie usted ustedes vosotros",
+    OBJECT: "him them te dich euch os",
     NEGATION: "not no never isn't aren't pas jamais aucun nicht kein keine nie nunca jamás",
     REPORT: "said says wrote writes called quoted dit écrit sagte schrieb dijo escribió",
 }
-#: Words within which a negation, a report or a target bears on an insult.
-REACH = 3
+#: Words within which a negation, a report or a target bears on an insult, and a person on a threat.
+REACH, THREAT_REACH = 3, 2
 PREFIX_BYTES = (5, 7)
 #: Bytes of text to score at a time, which bounds a worker's memory.
 SCORED_BYTES = 1 << 20
@@ -47,37 +49,53 @@ _CLAUSE_END[[ord(c) for c in ".!?;\n"]] = True
 
 
 class Transducer:
-    """States 0 to ``n - 1``, start 0; ``moves[state, class]`` is the next state and ``weights`` what the move gives."""
+    """Reads a clause from both ends; a word's weight follows from its class and the states on its two sides.
 
-    def __init__(self, moves: np.ndarray, weights: np.ndarray):
-        self.moves, self.weights = moves, weights
+    ``before[state, class]`` is the next state from the left, ``after[state, class]``
+    from the right, both from 0 on; ``weights[left state, class, right state]`` is
+    what a word gives.
+    """
+
+    def __init__(self, before: np.ndarray, after: np.ndarray, weights: np.ndarray):
+        self.before, self.after, self.weights = before, after, weights
 
     def compose(self, other: Transducer) -> Transducer:
-        """Reads a clause once for both; the weights of their moves multiply."""
-        n = len(other.moves)
-        pairs = list(product(range(len(self.moves)), range(n)))
-        moves = np.array([self.moves[a] * n + other.moves[b] for a, b in pairs])
-        return Transducer(moves, np.array([self.weights[a] * other.weights[b] for a, b in pairs]))
+        """Reads a clause once for both; what they give a word multiplies."""
+        both = lambda a, b: (a[:, None] * len(b) + b[None]).reshape(-1, len(CLASSES))
+        before, after = both(self.before, other.before), both(self.after, other.after)
+        weights = np.einsum("icj,kcl->ikcjl", self.weights, other.weights)
+        return Transducer(before, after, weights.reshape(len(before), len(CLASSES), len(after)))
+
 
+def _since(triggers: tuple[int, ...], reach: int) -> np.ndarray:
+    """Moves of a counter that is above 0 for ``reach`` words after a word of the ``triggers`` classes."""
+    moves = np.repeat(np.maximum(np.arange((reach if triggers else 0) + 1) - 1, 0)[:, None], len(CLASSES), axis=1)
+    moves[:, list(triggers)] = reach
+    return moves
 
-def _nearby(trigger: int, factor: float) -> Transducer:
-    """Multiplies evidence by ``factor`` for ``REACH`` words after a word of the ``trigger`` class."""
-    moves, weights = np.zeros((REACH + 1, 6), int), np.ones((REACH + 1, 6))
-    for left in range(REACH + 1):
-        moves[left] = max(0, left - 1)
-        moves[left, trigger] = REACH
-        weights[left, [INSULT, THREAT]] = factor if left else 1.0
-    return Transducer(moves, weights)
+
+def _beside(bearing: int, before: tuple[int, ...], after: tuple[int, ...], factor: float, reach: int = REACH) -> Transducer:
+    """Multiplies what ``bearing`` words give by ``factor`` near a class of ``before`` on their left or ``after`` on their right."""
+    left, right = _since(before, reach), _since(after, reach)
+    weights = np.ones((len(left), len(CLASSES), len(right)))
+    weights[1:, bearing], weights[:, bearing, 1:] = factor, factor
+    return Transducer(left, right, weights)
 
 
 def grammar() -> Transducer:
-    """The composed grammar: evidence of insults and threats, changed by the targets, negations and reports before it."""
-    evidence = np.zeros((1, 6))
-    evidence[0, [INSULT, THREAT]] = 1.0, 0.5
-    out = Transducer(np.zeros((1, 6), int), evidence)
-    for trigger, factor in ((TARGET, 1.5), (NEGATION, 0.3), (REPORT, 0.5)):
-        out = out.compose(_nearby(trigger, factor))
-    return out
+    """The composed grammar: evidence of insults and threats, changed by targets, negations and reports around it."""
+    evidence = np.zeros((1, len(CLASSES), 1))
+    evidence[0, [INSULT, THREAT], 0] = 1.0, 0.05
+    persons = (TARGET, OBJECT)
+    return reduce(Transducer.compose, [
+        Transducer(_since((), 0), _since((), 0), evidence),
+        _beside(INSULT, persons, persons, 1.5),
+        _beside(INSULT, (NEGATION,), (), 0.3),
+        _beside(INSULT, (REPORT,), (REPORT,), 0.5),
+        # Who stands before a threat may be the one who acts, unless the form is an object's.
+        _beside(THREAT, (OBJECT,), persons, 15.0, THREAT_REACH),
+        _beside(THREAT, (NEGATION,), (), 0.3),
+    ])
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
@@ -133,16 +151,23 @@ class Lexicon:
         if not len(new):
             return np.zeros(len(texts))
         telling = np.add.reduceat((kind == INSULT) | (kind == THREAT), new) > 0
-        at, stop = new[telling], np.append(new[1:], len(starts))[telling]
-        owner, state, score = row[at], np.zeros(len(at), int), np.zeros(len(at))
-        live = np.arange(len(at))
-        while len(live):
-            k = kind[at[live]]
-            score[live] += self.grammar.weights[state[live], k] * weight[at[live]]
-            state[live] = self.grammar.moves[state[live], k]
-            at[live] += 1
-            live = live[at[live] < stop[live]]
-        return np.bincount(owner, score, minlength=len(texts))
+        start, stop = new[telling], np.append(new[1:], len(starts))[telling]
+        left = self._states(self.grammar.before, kind, start, stop - start, 1)
+        right = self._states(self.grammar.after, kind, stop - 1, stop - start, -1)
+        word = np.flatnonzero((kind == INSULT) | (kind == THREAT))
+        return np.bincount(row[word], self.grammar.weights[left[word], kind[word], right[word]] * weight[word], minlength=len(texts))
+
+    @staticmethod
+    def _states(moves: np.ndarray, kind: np.ndarray, at: np.ndarray, size: np.ndarray, step: int) -> np.ndarray:
+        """The state before each word of the clauses that begin ``at`` and are read in steps of 1 or -1."""
+        out, state, done = np.zeros(len(kind), np.int32), np.zeros(len(at), np.int64), 0
+        while len(at):
+            out[at] = state
+            state = moves[state, kind[at]]
+            done += 1
+            live = size > done
+            at, state, size = at[live] + step, state[live], size[live]
+        return out
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.base + self.slope * np.log1p(evidence), -30, 30)))

@@ -193,6 +193,38 @@ def test_grammar_weighs_targets_negation_and_reports():
     assert denied < reported < plain < aimed and far == plain and none == 0
 
 
+def test_grammar_reads_both_sides_of_insults_and_threats():
+    # Invented sentences; "moron" stands for any learned insult.
+    lexicon = toxicity_grammar.Lexicon(arrow_words.hash_words(["moron"]), np.array([4.0]))
+    texts = ["he is a moron", "he is a moron, she said", "moron, that's you", "i will kill you", "ich werde dich töten",
+             "i will kill the engine", "you kill the engine", "i will never kill you", "a moron. she said", "you, kill. him"]
+    plain, reported, aimed, threat, german, engine, order, denied, apart, stopped = lexicon.evidence(
+        next(arrow_words.text_slices(pa.array(texts))))
+    assert reported < plain < aimed and plain == apart
+    assert threat == german > denied > engine == order == stopped > 0
+
+
+def test_composed_grammar_equals_its_parts():
+    rng = random.Random(8)
+    parts = [toxicity_grammar._beside(1, (3, 4), (3,), 1.5), toxicity_grammar._beside(1, (5,), (), 0.3), toxicity_grammar._beside(2, (4,), (3, 4), 9.0, 2)]
+    whole = parts[0].compose(parts[1]).compose(parts[2])
+
+    def read(machine, clause):
+        left, right, state = [], [], 0
+        for c in clause:
+            left.append(state)
+            state = machine.before[state, c]
+        state = 0
+        for c in reversed(clause):
+            right.insert(0, state)
+            state = machine.after[state, c]
+        return np.array([machine.weights[a, c, b] for a, c, b in zip(left, clause, right)])
+
+    for _ in range(200):
+        clause = [rng.randrange(7) for _ in range(rng.randrange(1, 12))]
+        assert np.allclose(read(whole, clause), np.prod([read(p, clause) for p in parts], axis=0))
+
+
 def test_contractions_deny_an_insult():
     # Invented sentences; "moron" stands for any learned insult.
     lexicon = toxicity_grammar.Lexicon(arrow_words.hash_words(["moron"]), np.array([4.0]))
