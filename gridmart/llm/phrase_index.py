@@ -34,6 +34,8 @@ MATCH_SCHEMA = "doc_id long, doc_row int, item_id string, first_word int, end_wo
 BLOCK_BYTES = 1 << 19
 #: Test windows that are looked up together; more are taken in turn.
 WINDOW_BLOCK = 200_000
+#: Bytes of test items whose windows one task makes at a time.
+ITEM_BYTES = 1 << 18
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -55,21 +57,40 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(lean(build), INDEX_SCHEMA)
 
 
+def _packed_windows(items: DataFrame, width: int, most: int) -> DataFrame:
+    """The word windows of test items, up to ``most`` in a row: the items' ids, each window's item, its term hashes.
+
+    Hashes are 0 beyond the end of an item with fewer than ``width`` words.
+    """
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for texts in arrow_words.text_slices(batch.column(1), ITEM_BYTES):
+                words, rows = arrow_words.batch_words(texts, arrow_words.NOT_ALNUM)
+                ids, at = batch.column(0).slice(at, len(texts)), at + len(texts)
+                size = np.diff(rows)
+                count = np.where(size > 0, np.maximum(size - width + 1, 1), 0)
+                item = np.repeat(np.arange(len(size)), count)
+                first = np.arange(len(item)) - (np.cumsum(count) - count - rows[:-1])[item]
+                for k in range(0, len(item), most):
+                    mine, place = item[k:k + most], first[k:k + most, None] + np.arange(width)
+                    terms = np.where(place < rows[1:][mine][:, None], words[np.minimum(place, len(words) - 1)], np.uint64(0))
+                    used, mine = np.unique(mine, return_inverse=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([ids.take(pa.array(used)).to_pylist()], pa.list_(pa.string())), pa.array([mine.astype(np.int32).tobytes()], pa.binary()),
+                                                      pa.array([terms.tobytes()], pa.binary())], names=["items", "item", "terms"])
+
+    return items.mapInArrow(lean(build), "items array<string>, item binary, terms binary")
+
+
 class Windows:
-    """The distinct word windows of some test items: term hashes (0 beyond a short one's end) and their items."""
-
-    def __init__(self, items: list[tuple[str, str]], width: int):
-        words, rows = [], []
-        for texts in arrow_words.text_slices(pa.array([t for _, t in items], pa.string())):
-            w, r = arrow_words.batch_words(texts, arrow_words.NOT_ALNUM)
-            words += np.split(w, r[1:-1])
-        out = []
-        for i, w in enumerate(words):
-            for k in range(max(1, len(w) - width + 1) if len(w) else 0):
-                out.append((i, k, np.pad(w[k:k + width], (0, max(0, width - len(w))))))
-        self.items = np.array([i for i, _ in items], object)
-        self.item = np.array([i for i, _, _ in out], np.int64)
-        self.terms = np.stack([w for _, _, w in out]) if out else np.zeros((0, width), np.uint64)
+    """Some rows of packed windows as one: term hashes, and the items they come from."""
+
+    def __init__(self, packed: list, width: int):
+        shift = np.cumsum([0] + [len(p["items"]) for p in packed])
+        self.items = np.array([i for p in packed for i in p["items"]], object)
+        self.item = np.concatenate([np.frombuffer(p["item"], np.int32) + k for p, k in zip(packed, shift)])
+        self.terms = np.concatenate([np.frombuffer(p["terms"], np.uint64) for p in packed]).reshape(-1, width)
         self.size = (self.terms != 0).sum(1)
 
 
@@ -135,26 +156,31 @@ def _matches(index: DataFrame, shared, slack: int) -> DataFrame:
     return index.select("doc_ids", "rows", "terms", "starts", "positions").mapInArrow(lean(search), MATCH_SCHEMA)
 
 
-def find_phrases(index: DataFrame, items: DataFrame, width: int = 13, slack: int = 0, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
+def find_phrases(index: DataFrame, items: DataFrame, width: int = 13, slack: int = 0, id_col: str = "item_id", text_col: str = "text",
+                 window_block: int = WINDOW_BLOCK) -> DataFrame:
     """``(doc_id, item_id, first_word, end_word)``: where documents hold windows of the items.
 
     ``slack`` 0 asks for exact phrases; above it, each word may stand that far
-    from its place. Items are read in turn, so any number of them fits.
+    from its place. Tasks make the windows; a bounded number is looked up at a
+    time and let go once its matches are stored, so any number of items fits.
     """
     spark = index.sparkSession
-    found, block, size = None, [], 0
+    found, block, size = spark.createDataFrame([], MATCH_SCHEMA), [], 0
 
-    def search(block):
-        part = _matches(index, spark.sparkContext.broadcast(Windows(block, width)), slack)
-        return part if found is None else found.union(part)
+    def search(block: list) -> DataFrame:
+        shared = spark.sparkContext.broadcast(Windows(block, width))
+        part = materialize(_matches(index, shared, slack), "phrase-matches")
+        shared.destroy()
+        return found.union(part)
 
     rows = items.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).cast("string").alias("text")).filter("text is not null and item is not null")
-    for row in rows.toLocalIterator():
-        block.append((row["item"], row["text"]))
-        size += len(row["text"]) // 2 + 1  # as many words at most
-        if size >= WINDOW_BLOCK:
+    for packed in materialize(_packed_windows(rows, width, window_block), "windows").toLocalIterator():
+        new = len(packed["item"]) // 4
+        if block and size + new > window_block:
             found, block, size = search(block), [], 0
-    return search(block) if block or found is None else found
+        block.append(packed)
+        size += new
+    return search(block) if block else found
 
 
 def contamination(docs: DataFrame, items: DataFrame, width: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -163,7 +189,7 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 13, id_col: st
     A document is contaminated when at least a twentieth of its words are hit.
     """
     index = materialize(build_index(docs, id_col, text_col), "phrase-index")
-    found = materialize(find_phrases(index, items, width).drop("doc_row"), "phrase-matches")
+    found = find_phrases(index, items, width).drop("doc_row")
     in_order = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
     reached = F.coalesce(F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     hits = (found.withColumn("new", F.greatest(F.lit(0), F.col("end_word") - F.greatest("first_word", reached)))

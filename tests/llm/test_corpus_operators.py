@@ -103,6 +103,20 @@ def test_proximity_finds_phrases_with_a_word_put_in(spark):
     assert {r.doc_id for r in phrase_index.find_phrases(index, item, slack=1).collect()} == {0}
 
 
+def test_phrases_are_found_in_any_number_of_lookups(spark):
+    rng = random.Random(6)
+    items = [(f"q{i}", " ".join(rng.choice(WORDS) for _ in range(k))) for i, k in enumerate([30, 2, 13, 0, 16])] + [("none", None), (None, "river")]
+    docs = docs_of(spark, [items[0][1] + " x " + items[2][1], items[4][1] + " " + items[1][1], "x"])
+    index = phrase_index.materialize(phrase_index.build_index(docs), "phrase-index")
+    asked = spark.createDataFrame(items, "item_id string, text string")
+
+    def hit(most):
+        rows = phrase_index.find_phrases(index, asked, window_block=most).collect()
+        return {(r.doc_id, r.item_id, w) for r in rows for w in range(r.first_word, r.end_word)}
+
+    assert hit(7) == hit(200_000) >= {(0, "q0", w) for w in range(30)} | {(0, "q2", w) for w in range(31, 44)} | {(1, "q4", w) for w in range(16)}
+
+
 @needs_tokenizers
 def test_sentencepiece_ids_equal_the_library_and_decode_back(spark):
     import sentencepiece
