@@ -30,6 +30,8 @@ MARKER = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 #: Bytes of text to encode at a time, which bounds a worker's memory.
 SLICE_BYTES = 1 << 19
+#: Pieces of text whose ids a worker keeps between batches.
+MOST_KEPT = 50_000
 
 
 def _fields(raw: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -134,7 +136,7 @@ def encoder(path: str):
         return at, np.ones(len(at), bool)
 
     if in_parts:
-        chunks = ChunkEncoder(cut, encode_batch)
+        chunks = ChunkEncoder(cut, encode_batch, MOST_KEPT)
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             raw, rows = arrow_words.utf8(texts)
