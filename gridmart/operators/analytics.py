@@ -158,16 +158,17 @@ def rank_all(df: DataFrame, by: str, rank: str = "rank") -> DataFrame:
             .withColumn(rank, (F.col("_before") + F.col("_rank")).cast("bigint")).drop("_range", "_rank", "_before"))
 
 
-def with_neighbours(df: DataFrame, series: list[str], order: str, value: str, previous: str, following: str) -> DataFrame:
-    """Add the values at the nearest earlier and later ``order`` of each series, null where there is none.
+def with_neighbours(df: DataFrame, entity: Sequence[str], order: str, values: Sequence[str], previous: str, following: str) -> DataFrame:
+    """Add each of ``values`` at its nearest earlier and later ``order`` of the entity, null where there is none.
 
-    Of several values at one ``order`` the greatest stands for it. Both windows start
-    at an end of the series, so each row is added to a running maximum once.
+    The new columns are named by the value with ``previous`` or ``following`` before
+    it. A null is no value; of several values at one ``order`` the greatest stands for
+    it. Both windows start at an end of the history, so each row is added to a running
+    maximum once, and all values share one shuffle.
     """
-    greatest = F.max(F.struct(order, value))
-    latest_first = F.max(F.struct(-F.col(order), F.col(value).alias(value)))
     span = (Window.unboundedPreceding, -1)
-    return df.withColumns({
-        previous: greatest.over(Window.partitionBy(*series).orderBy(order).rangeBetween(*span))[value],
-        following: latest_first.over(Window.partitionBy(*series).orderBy(F.col(order).desc()).rangeBetween(*span))[value],
-    })
+    up = Window.partitionBy(*entity).orderBy(order).rangeBetween(*span)
+    down = Window.partitionBy(*entity).orderBy(F.col(order).desc()).rangeBetween(*span)
+    nearest = lambda v, place, w: F.max(F.when(F.col(v).isNotNull(), F.struct(place.alias("at"), F.col(v).alias("value")))).over(w)["value"]
+    return df.withColumns({f"{previous}{v}": nearest(v, F.col(order), up) for v in values}
+                          | {f"{following}{v}": nearest(v, -F.col(order), down) for v in values})

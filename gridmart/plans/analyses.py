@@ -333,15 +333,17 @@ SUSPECT_MEASURES = ("population", "gdp", *[gen for *_, gen, _ in spec.SOURCES])
 
 def suspect_figures(countries: DataFrame, factor: float = 10.0) -> DataFrame:
     """Delivered figures that are negative, or ``factor`` times above or below both neighbouring years of their country."""
-    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in SUSPECT_MEASURES])
-    figures = countries.select(*spec.ENTITY_KEYS, "year", F.inline(cells)).where("value is not null").distinct()
-    near = A.with_neighbours(figures, [*spec.ENTITY_KEYS, "measure"], "year", "value", "previous_value", "next_value")
+    figures = countries.select(*spec.ENTITY_KEYS, "year", *SUSPECT_MEASURES)
+    near = A.with_neighbours(figures, spec.ENTITY_KEYS, "year", SUSPECT_MEASURES, "previous_", "next_")
+    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"previous_{m}").alias("previous_value"),
+                               F.col(f"next_{m}").alias("next_value")) for m in SUSPECT_MEASURES])
+    near = near.select(*spec.ENTITY_KEYS, "year", F.inline(cells))
     value, before, after = F.col("value"), F.col("previous_value"), F.col("next_value")
     reason = (F.when(value < 0, "negative")
               .when((F.least(before, after) > 0) & before.isNotNull() & after.isNotNull() & (value >= factor * F.greatest(before, after)), "high")
               .when((value > 0) & before.isNotNull() & after.isNotNull() & (factor * value <= F.least(before, after)), "low"))
     return near.withColumn("reason", reason).where("reason is not null").select(
-        *spec.ENTITY_KEYS, "year", "measure", "value", "previous_value", "next_value", "reason")
+        *spec.ENTITY_KEYS, "year", "measure", "value", "previous_value", "next_value", "reason").distinct()
 
 
 def rollup_reconciliation(star_breakdown: DataFrame, rollup_breakdown: DataFrame) -> DataFrame:

@@ -82,6 +82,33 @@ def test_suspect_figures_against_neighbouring_years(spark, scratch):
                      (2007, "solar_electricity", -3.0, 7.0, 80.0, "negative"), (2010, "solar_electricity", 8.0, 80.0, 90.0, "low")]
 
 
+def test_suspect_figures_shuffle_country_rows_once(spark, scratch, capsys):
+    _write(spark, scratch, [_row("Alba", 2000), _row("Alba", 2001)])
+    queries.suspect_figures(spark, scratch).explain()
+    by_country = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(country_name" in line and "measure" not in line]
+    assert len(by_country) == 1
+
+
+def test_country_rows_find_their_version_before_they_become_fact_rows(spark, small_dir, capsys):
+    wh = W.warehouse_for(spark, small_dir)
+    fact = W.load_fact(wh.country_rows(), wh.dim_country(), wh.dim_source(), spec.DEFAULTS.loaded_at)
+    fact.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.rindex("Join")  # a plan shows its last step first
+    assert_same_bag(fact.select(*W.FACT_COLUMNS).collect(), wh.fact().collect())
+
+
+def test_many_country_versions_are_hashed_and_the_fact_is_not_sorted(spark, small_dir, monkeypatch, capsys):
+    root = W.warehouse_for(spark, small_dir).root
+    few = W.EnergyWarehouse(spark, root).star().collect()
+    monkeypatch.setattr(W, "MANY_VERSIONS", 1)
+    star = W.EnergyWarehouse(spark, root).star()
+    star.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort [" not in plan
+    assert_same_bag(star.collect(), few)
+
+
 def test_report_reads_the_stored_warehouse(spark, scratch):
     _write(spark, scratch, [_row(spec.DEFAULTS.focus_country, y, str(y - 2000), iso_code="AAA", solar_share_elec="4") for y in (2020, 2021)])
     jobs.build_energy_warehouse(spark, scratch)
