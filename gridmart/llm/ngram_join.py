@@ -56,20 +56,19 @@ def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
 def frequent_ngrams(docs: DataFrame, n: int, least_docs: int, most_kept: int) -> tuple[np.ndarray, np.ndarray]:
     """N-grams held by at least ``least_docs`` documents, the most frequent ``most_kept`` of them, with their counts.
 
-    Every document is counted. Prefixes come from the lower half of the hash
-    range, so only n-grams there need a count. Tasks send packed runs of hashes.
+    Every n-gram of every document is counted. Tasks send packed runs of hashes.
     """
     spark = docs.sparkSession
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # Text of b bytes has up to about b / 10 counted n-grams of 8 bytes: 32 MB of text make about 25 MB.
-    bits = max(4, int(text_bytes / (32 << 20)).bit_length() + 1)
+    # Text of b bytes has up to about b / 5 n-grams of 8 bytes: 16 MB of text make about 25 MB.
+    bits = max(4, int(text_bytes / (16 << 20)).bit_length() + 1)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in arrow_words.text_slices(batch.column(0), COUNTED_BYTES):
-                found = [s[:np.searchsorted(s, np.uint64(1 << 63))] for part in arrow_words.text_slices(texts, HASHED_BYTES) for s in ngram_sets(part, n)]
+                found = [s for part in arrow_words.text_slices(texts, HASHED_BYTES) for s in ngram_sets(part, n)]
                 grams, counts = np.unique(np.concatenate(found), return_counts=True)
-                cuts = np.searchsorted(grams, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(63 - bits))
+                cuts = np.append(np.searchsorted(grams, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)), len(grams))
                 some = np.flatnonzero(cuts[:-1] < cuts[1:])
                 many = counts > 1
                 spans = [slice(cuts[b], cuts[b + 1]) for b in some]
@@ -200,7 +199,7 @@ def _pairs_between_groups(lists: DataFrame, percent: int) -> DataFrame:
 
 
 def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
-                      frequent_from: int = 16, most_frequent: int = 1_000_000) -> DataFrame:
+                      frequent_from: int = 16, most_frequent: int = 2_000_000) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row.
 
     Documents link when their sets' Jaccard similarity is at least ``percent``

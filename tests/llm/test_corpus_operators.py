@@ -324,3 +324,16 @@ def test_preferences_share_their_opening_turns_once(spark):
     assert [one.rejected[m.start:m.end] for m in one.rejected_mask] == ["bad<|im_end|>"] and one.rejected.endswith("?<|im_end|>\n")
     assert (found[2].chosen, found[2].rejected, found[2].shared_turns) == ("", "", 3)
     assert found[3].rejected == "" and found[3].chosen and set(found) == {1, 2, 3}
+
+
+def test_every_frequent_ngram_is_counted(spark):
+    texts = [" ".join(f"w{i}" for i in range(40))] * 3 + ["other words stand here alone"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    grams, counts = ngram_join.frequent_ngrams(docs, 4, 2, 1000)
+    assert np.array_equal(grams, ngram_join.ngram_sets(pa.array(texts[:1], pa.large_string()), 4)[0]) and set(counts) == {3}
+
+
+def test_documents_are_encoded_once(spark, data_root, capsys):
+    sentencepiece_ids.tokenized_documents(spark, f"{data_root}/sf0.001").explain()
+    # One step encodes and another decodes; a single one would hold the encoder twice.
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 2
