@@ -171,7 +171,7 @@ def decode(path: str, ids: np.ndarray, rows: np.ndarray) -> list[bytes]:
 
 
 def encode_column(text: str | Column, model_file: str) -> Column:
-    """The ids of each text, as a column."""
+    """The ids of each text, as a column that is computed once however many others use it."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
@@ -180,7 +180,8 @@ def encode_column(text: str | Column, model_file: str) -> Column:
         give_back()
         return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
 
-    return ids(text)
+    # Spark copies a deterministic function into every column that uses its result, and so would encode again.
+    return ids.asNondeterministic()(text)
 
 
 def decode_column(ids: str | Column, model_file: str) -> Column:
