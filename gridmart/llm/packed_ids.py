@@ -25,11 +25,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmart.llm import arrow_words
-from gridmart.llm.chunk_encoder import ENCODED_BYTES, ChunkEncoder
+from gridmart.llm.chunk_encoder import ChunkEncoder
+from gridmart.llm.worker_memory import lean
 from gridmart.sources import store
 
 BLOCK_SCHEMA = ("part int, block int, first_token long, n_tokens long, width int, doc_ids array<long>, "
                 "doc_offsets array<long>, packed binary")
+#: Bytes of text to encode at a time, and words whose ids a worker keeps between them; both bound its memory.
+ENCODED_BYTES, MOST_KEPT = 1 << 20, 100_000
 _LETTER = arrow_words.byte_set((0x41, 0x5A), (0x61, 0x7A))
 _OTHER = arrow_words.byte_set((0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
@@ -92,7 +95,7 @@ def word_encoder(tokenizer_file: str) -> Callable[[pa.Array], tuple[np.ndarray,
             out[i] = e.ids
         return out
 
-    encoder = ChunkEncoder(cut_at_white_space_and_letters, encode)
+    encoder = ChunkEncoder(cut_at_white_space_and_letters, encode, MOST_KEPT)
     marks = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +150,7 @@ def write_packed(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, v
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
                .repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id", "text"))
-    ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(lean(blocks), BLOCK_SCHEMA).write.parquet(path)
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -173,7 +176,7 @@ def packed_documents(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([docs, pa.array(offsets[:-1] + start), pa.array(np.diff(offsets)), pa.array(sums, pa.int64())], schema=schema)
 
     return read_blocks(spark, path).select("start", "width", "doc_ids", "doc_offsets", "packed").mapInArrow(
-        read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+        lean(read), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def packed_corpus(spark: SparkSession, input_dir: str) -> DataFrame:
