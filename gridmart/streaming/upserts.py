@@ -92,6 +92,23 @@ class PanelUpsertStream:
         (df.hint("rebalance", "_bucket").write.mode("overwrite").partitionBy("_bucket")
          .parquet(f"{self._path(name)}/_batch={batch_id}"))
 
+    def _write_derived(self, batch_id: int) -> None:
+        """Store the derived tables' version of the buckets that a batch wrote to the merged table.
+
+        The merged rows are read as stored, by bucket, so what is made from them is
+        written where it is made: a task keeps a file open for each bucket rather
+        than sort the rows, which are many more than the merged ones.
+        """
+        merged = self.spark.read.schema(self._merged_schema).parquet(f"{self._path('merged')}/_batch={batch_id}")
+        setting = "spark.sql.maxConcurrentOutputFileWriters"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, self.buckets + 1)
+        try:
+            for name, build in self.rules.derived:
+                build(merged).write.mode("overwrite").partitionBy("_bucket").parquet(f"{self._path(name)}/_batch={batch_id}")
+        finally:
+            self.spark.conf.set(setting, before)
+
     def _publish(self, buckets: DataFrame, batch_id: int) -> None:
         buckets.select("_bucket").write.mode("overwrite").parquet(f"{self._path('versions')}/_batch={batch_id}")
 
@@ -126,9 +143,7 @@ class PanelUpsertStream:
         self._write(empty, "winners", self.START)
         self._publish(self.spark.range(self.buckets).select(F.col("id").cast("int").alias("_bucket")), self.START)
         self.open()
-        merged = self._read("merged", self._merged_schema)
-        for name, build in self.rules.derived:
-            self._write(build(merged), name, self.START)
+        self._write_derived(self.START)
 
     def derived(self, name: str) -> DataFrame:
         """A derived table as currently maintained."""
@@ -153,11 +168,10 @@ class PanelUpsertStream:
         changed = winners.join(fresh.select(*r.keys), key_match(winners, fresh, r.keys), "left_semi")
         current = self._read("merged", self._merged_schema, batch_id).join(touched, "_bucket", "left_semi")
         merged = replace_by_key(current.drop("_bucket"), changed.drop("_bucket"), r.keys, r.columns) \
-            .withColumn("_bucket", self._bucket()).checkpoint(eager=True)
+            .withColumn("_bucket", self._bucket())
         self._write(winners, "winners", batch_id)
         self._write(merged, "merged", batch_id)
-        for name, build in self.rules.derived:
-            self._write(build(merged), name, batch_id)
+        self._write_derived(batch_id)
         self._publish(touched, batch_id)
 
     def run(self, source: DataFrame, trigger_once: bool = True, timeout: float | None = None) -> None:
