@@ -182,3 +182,17 @@ def test_one_year_or_one_country_is_found_without_the_whole_fact(spark, small_di
     earlier = sorted(counts)[-3]
     found = AN.latest_fact(wh.fact(), wh.fact_years().where(F.col("date_key") <= earlier))
     assert {r["date_key"] for r in found.collect()} == {earlier} and found.count() == counts[earlier]
+
+
+def test_results_by_country_share_one_join_of_the_star(spark, scratch):
+    _write(spark, scratch, [_row("Alba", 2020), _row("Alba", 2021, "4", coal_electricity="2"), _row("Brin", 2021)])
+    wh = W.warehouse_for(spark, scratch)
+    alone = AN.renewable_share_kpi(wh.star()).collect()
+    with wh.sharing_joins():
+        assert wh.star().count() == 4
+        kpi = AN.renewable_share_kpi(wh.star())
+        own_steps = kpi._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")
+        assert len(own_steps) > 1 and "Exchange" not in own_steps[0]
+        assert sorted(kpi.collect()) == sorted(alone)
+        shared = wh.star()
+    assert not shared.storageLevel.useDisk and sorted(AN.renewable_share_kpi(wh.star()).collect()) == sorted(alone)
