@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,16 +47,16 @@ class ChunkEncoder:
         bounds = pa.py_buffer(np.append(starts, len(raw)).astype(np.int64))
         chunks = pa.LargeStringArray.from_buffers(len(starts), bounds, pa.py_buffer(raw)).filter(pa.array(wanted))
         coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.most_kept:
             self._forget()
         new = [c for c in distinct if c not in self.known]
         for first in range(0, len(new), AT_ONCE):
             some = new[first:first + AT_ONCE]
-            for chunk, ids in zip(some, self.encode(some)):
-                self.known[chunk] = len(self.known)
-                self.ids.extend(ids)
-                self.ends.append(len(self.ids))
+            encoded = self.encode(some)
+            self.known.update(zip(some, range(len(self.known), len(self.known) + len(some))))
+            self.ends.extend(islice(accumulate(map(len, encoded), initial=len(self.ids)), 1, None))
+            self.ids.extend(chain.from_iterable(encoded))
         at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy(zero_copy_only=False)]
         ends = np.array(self.ends, np.int64)
         size = ends[at + 1] - ends[at]

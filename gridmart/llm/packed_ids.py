@@ -32,7 +32,7 @@ from gridmart.sources import store
 BLOCK_SCHEMA = ("part int, block int, first_token long, n_tokens long, width int, doc_ids array<long>, "
                 "doc_offsets array<long>, packed binary")
 #: Bytes of text to encode at a time, and words whose ids a worker keeps between them; both bound its memory.
-ENCODED_BYTES, MOST_KEPT = 1 << 20, 100_000
+ENCODED_BYTES, MOST_KEPT = 1 << 20, 400_000
 _LETTER = arrow_words.byte_set((0x41, 0x5A), (0x61, 0x7A))
 _OTHER = arrow_words.byte_set((0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 

@@ -11,6 +11,7 @@ import pytest
 
 from gridmart.llm import (arrow_words, byte_shards, ngram_join, packed_ids, permutation_index, phrase_index, piece_language,
                           preference_chat, revisits, sentencepiece_ids, toxicity_grammar)
+from gridmart.llm.chunk_encoder import ChunkEncoder
 from gridmart.sources import store
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -337,3 +338,18 @@ def test_documents_are_encoded_once(spark, data_root, capsys):
     sentencepiece_ids.tokenized_documents(spark, f"{data_root}/sf0.001").explain()
     # One step encodes and another decodes; a single one would hold the encoder twice.
     assert capsys.readouterr().out.count("ArrowEvalPython") == 2
+
+
+def test_token_ids_of_many_distinct_words_are_made_once():
+    encoded = []
+
+    def encode(chunks):
+        encoded.extend(chunks)
+        return [[len(c)] for c in chunks]
+
+    encoder = ChunkEncoder(packed_ids.cut_at_white_space_and_letters, encode, packed_ids.MOST_KEPT)
+    texts = [pa.array([" ".join(map(str, numbers))], pa.large_string()) for numbers in (range(75_000), range(75_000, 150_000))]
+    for text in texts * 2:
+        ids, rows = encoder(text)
+        assert rows.tolist() == [0, len(ids)]
+    assert len(encoded) == len(set(encoded))
