@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from gridmart.functions.times import instant_to_ntz, ntz_to_instant
-from gridmart.operators.upsert import key_match, latest_per_key, replace_by_key
+from gridmart.operators.upsert import in_columns, key_match, latest_per_key, replace_by_key
 
 # Key buckets of a new stream; a micro-batch rewrites only the buckets its messages touch.
 BUCKETS = 16
@@ -92,22 +92,24 @@ class PanelUpsertStream:
         (df.hint("rebalance", "_bucket").write.mode("overwrite").partitionBy("_bucket")
          .parquet(f"{self._path(name)}/_batch={batch_id}"))
 
-    def _write_derived(self, batch_id: int) -> None:
-        """Store the derived tables' version of the buckets that a batch wrote to the merged table.
+    def _write_in_place(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """As ``_write`` for large tables: rows are written where they are, without a shuffle or a sort.
 
-        The merged rows are read as stored, by bucket, so what is made from them is
-        written where it is made: a task keeps a file open for each bucket rather
-        than sort the rows, which are many more than the merged ones.
+        A task keeps a file open for each bucket instead.
         """
-        merged = self.spark.read.schema(self._merged_schema).parquet(f"{self._path('merged')}/_batch={batch_id}")
-        setting = "spark.sql.maxConcurrentOutputFileWriters"
-        before = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, self.buckets + 1)
+        conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+        before = conf.get(setting)
+        conf.set(setting, self.buckets + 1)
         try:
-            for name, build in self.rules.derived:
-                build(merged).write.mode("overwrite").partitionBy("_bucket").parquet(f"{self._path(name)}/_batch={batch_id}")
+            df.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self._path(name)}/_batch={batch_id}")
         finally:
-            self.spark.conf.set(setting, before)
+            conf.set(setting, before)
+
+    def _write_derived(self, batch_id: int) -> None:
+        """Store the derived tables' version of the buckets that a batch wrote to the merged table."""
+        merged = self.spark.read.schema(self._merged_schema).parquet(f"{self._path('merged')}/_batch={batch_id}")
+        for name, build in self.rules.derived:
+            self._write_in_place(build(merged), name, batch_id)
 
     def _publish(self, buckets: DataFrame, batch_id: int) -> None:
         buckets.select("_bucket").write.mode("overwrite").parquet(f"{self._path('versions')}/_batch={batch_id}")
@@ -138,8 +140,8 @@ class PanelUpsertStream:
         self.spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.mode("overwrite") \
             .parquet(self._path("settings"))
         empty = self._no_winners()
-        merged = replace_by_key(panel, empty, self.rules.keys, self.rules.columns).withColumn("_bucket", self._bucket())
-        self._write(merged, "merged", self.START)
+        merged = in_columns(panel, self.rules.columns, empty).withColumn("_bucket", self._bucket())
+        self._write_in_place(merged, "merged", self.START)
         self._write(empty, "winners", self.START)
         self._publish(self.spark.range(self.buckets).select(F.col("id").cast("int").alias("_bucket")), self.START)
         self.open()
@@ -170,7 +172,7 @@ class PanelUpsertStream:
         merged = replace_by_key(current.drop("_bucket"), changed.drop("_bucket"), r.keys, r.columns) \
             .withColumn("_bucket", self._bucket())
         self._write(winners, "winners", batch_id)
-        self._write(merged, "merged", batch_id)
+        self._write_in_place(merged, "merged", batch_id)
         self._write_derived(batch_id)
         self._publish(touched, batch_id)
 
