@@ -70,6 +70,11 @@ def group_breakdown(star: DataFrame) -> DataFrame:
     return A.grouped_sum(star, ["year", "country_name", "source_group"], "electricity_twh", "electricity_twh")
 
 
+def annual_rollup(star: DataFrame) -> DataFrame:
+    """``group_breakdown`` of all years, its rows laid together by year."""
+    return A.grouped_sum_by_category(star, ["year", "country_name"], "source_group", spec.SOURCE_GROUPS, "electricity_twh", "electricity_twh", together=["year"])
+
+
 def solar_rows(star: DataFrame) -> DataFrame:
     return star.where((F.col("source_code") == "solar") & F.col("electricity_share_pct").isNotNull())
 

@@ -369,7 +369,7 @@ ROLLUP = ("dw", "fact_energy_generation_annual_grouped")
 def stored_rollup(wh: W.EnergyWarehouse) -> DataFrame:
     """The stored pre-aggregate by year, country name and source group, built on first use."""
     if ROLLUP not in wh._frames and not store.has_table(wh.spark, wh.root, *ROLLUP):
-        store.replace_table(AN.group_breakdown(wh.star()), wh.root, *ROLLUP, partition_by=["year"])
+        store.replace_table(AN.annual_rollup(wh.star()), wh.root, *ROLLUP, partition_by=["year"], placed=True)
     return wh.table(*ROLLUP).select("year", "country_name", "source_group", "electricity_twh")
 
 

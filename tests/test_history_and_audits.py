@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridmart.operators import history as H
 from gridmart.operators import quality as Q
+from gridmart.plans import analyses as AN
 from gridmart.plans import queries as QS
 from gridmart.plans.warehouse import warehouse_for
 
@@ -92,3 +93,11 @@ def test_narrow_queries_read_only_the_columns_they_need(spark, small_dir):
     plan = QS.latest_group_breakdown(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<country_key:bigint,source_key:int,electricity_twh:double>" in plan
     assert "created_at" not in plan and "population:" not in plan
+
+
+def test_the_rollup_shuffles_one_row_for_all_groups_of_a_country(spark):
+    rows = [(2020, "Alba", "Renewable", 1.0), (2020, "Alba", "Renewable", 2.0), (2020, "Alba", "Fossil", 4.0), (2021, None, "Low Carbon", 0.0)]
+    star = spark.createDataFrame(rows, "year int, country_name string, source_group string, electricity_twh double")
+    rollup = AN.annual_rollup(star)
+    assert sorted(map(tuple, rollup.collect()), key=str) == sorted(map(tuple, AN.group_breakdown(star).collect()), key=str)
+    assert not [line for line in _plan(rollup).split("\n") if "Exchange" in line and "source_group" in line]
