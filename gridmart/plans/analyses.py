@@ -321,6 +321,7 @@ def generation_outlook(star: DataFrame, years: DataFrame, history: int) -> DataF
         "country_name", "source_name", (year + 1).alias("year"),
         F.greatest((twh + F.coalesce(earlier, twh)) / 2, F.lit(0.0)).alias("base"),
         F.when(F.lead("year").over(series) == year + 1, F.lead(twh).over(series)).alias("came"))
+    known = known.checkpoint(eager=True)  # both the ratios and the rows are made from it
     targets = F.array(latest, latest + 1)
     past = known.where("base > 0 and came is not null").select(
         "source_name", year.alias("seen"), (F.col("came") / F.col("base")).alias("ratio"), F.explode(targets).alias("year"))

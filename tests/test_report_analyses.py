@@ -179,3 +179,9 @@ def test_the_revision_log_resumes_and_equals_a_plain_replay(spark, scratch):
     assert_same_bag([tuple(r) for r in found], _plain_log(std, typed))
     assert len({r["outcome"] for r in found}) == 4
     assert R.stream_revision_log(spark, scratch).count() == 60
+
+
+def test_the_outlook_joins_the_star_once(spark, scratch):
+    _write(spark, scratch, [_row("Alba", y, str(y - 2000)) for y in range(2015, 2022)])
+    plan = queries.generation_outlook(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert "electricity_share_pct" not in plan and "country_key" not in plan
