@@ -194,5 +194,8 @@ def test_results_by_country_share_one_join_of_the_star(spark, scratch):
         own_steps = kpi._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")
         assert len(own_steps) > 1 and "Exchange" not in own_steps[0]
         assert sorted(kpi.collect()) == sorted(alone)
+        checks = AN.share_generation_consistency(wh.star())
+        moved = checks._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+        assert moved.count("Exchange") == 1  # the counts of each source, no rows
         shared = wh.star()
     assert not shared.storageLevel.useDisk and sorted(AN.renewable_share_kpi(wh.star()).collect()) == sorted(alone)
