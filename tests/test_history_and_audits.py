@@ -101,3 +101,12 @@ def test_the_rollup_shuffles_one_row_for_all_groups_of_a_country(spark):
     rollup = AN.annual_rollup(star)
     assert sorted(map(tuple, rollup.collect()), key=str) == sorted(map(tuple, AN.group_breakdown(star).collect()), key=str)
     assert not [line for line in _plan(rollup).split("\n") if "Exchange" in line and "source_group" in line]
+
+
+def test_repeated_keys_with_a_last_key_of_few_values(spark):
+    rows = [(1, 1, 1), (1, 1, 2), (1, 1, 2), (1, 2, None), (1, 2, None), (None, 1, 1), (None, 1, 1), (2, 1, 1)]
+    df = spark.createDataFrame(rows, "d int, c int, s int")
+    plain, few = Q.duplicate_keys(df, ["d", "c", "s"]), Q.duplicate_keys(df, ["d", "c", "s"], last_values=[None, 1, 2])
+    order = lambda r: str(tuple(r))
+    assert few.columns == plain.columns and sorted(few.collect(), key=order) == sorted(plain.collect(), key=order)
+    assert len(few.collect()) == 3
